@@ -25,12 +25,26 @@ def top_per_key(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+#: Content columns that settle deliveries still tied on landing time and
+#: goal total, so that reruns always choose the same row.
+TIE_BREAK = [
+    "homeGoalCount", "awayGoalCount", "date_unix", "status", "attendance", "team_a_xg",
+    "team_b_xg", "homeID", "awayID", "competition_id", "home_name", "away_name",
+    "stadium_name", "stadium_location",
+]
+
+
+def _tie_break():
+    listed = [F.size(F.coalesce(F.col(c), F.array())).desc() for c in ("team_a_goal_details", "team_b_goal_details")]
+    return [F.col(c).desc_nulls_last() for c in TIE_BREAK] + listed
+
+
 def current_deliveries(match_docs: DataFrame) -> DataFrame:
     """One row per match id: the latest delivery, ties to the most goals."""
     return top_per_key(
         match_docs,
         "id",
-        [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last()],
+        [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break()],
     )
 
 
@@ -39,5 +53,5 @@ def first_deliveries(match_docs: DataFrame) -> DataFrame:
     return top_per_key(
         match_docs,
         "id",
-        [F.col("landed_at").asc_nulls_last(), F.col("totalGoalCount").desc_nulls_last()],
+        [F.col("landed_at").asc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break()],
     )

@@ -169,11 +169,14 @@ def teams_dim(team_docs: DataFrame) -> DataFrame:
 
 #: Recency order of a player's per-season records, most recent first.
 PLAYER_RECENCY = ["last_match_timestamp", "ending_year", "competition_id", "club_team_id", "age"]
+#: Record fields that settle records tied on recency, so reruns agree.
+PLAYER_TIE_BREAK = ["known_as", "first_name", "last_name", "position", "nationality", "height", "weight"]
 
 
 def latest_player_records(player_docs: DataFrame) -> DataFrame:
     """Each player's most recent record (greatest recency tuple, NULLs lowest)."""
-    return top_per_key(player_docs, "id", [F.col(c).desc_nulls_last() for c in PLAYER_RECENCY])
+    order = PLAYER_RECENCY + PLAYER_TIE_BREAK
+    return top_per_key(player_docs, "id", [F.col(c).desc_nulls_last() for c in order])
 
 
 def player_rows(records: DataFrame) -> DataFrame:
