@@ -24,7 +24,11 @@ from touchline.plans import loads
 from touchline.plans.workspace import new_run_dir
 from touchline.schemas import FEED_RECORD, MATCHES_COLUMNS, SEASON_ROW
 from touchline.sources import feeds
-from touchline.sources.readers import read_table
+from touchline.sources.readers import read_table, table_path
+from touchline.streaming.ingest import IngestLayout, ingest_matches
+from touchline.streaming.replace import replace_days
+from touchline.streaming.standings import stream_standings
+from touchline.streaming.totals import stream_daily_totals
 from touchline.sources.sinks import write_csv, write_json_lines
 
 
@@ -389,3 +393,40 @@ def watchlist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         landed.table("team_watchlist"), landed.table("player_watchlist"),
         landed.table("team_docs"), landed.table("player_docs"),
     )
+
+
+# -- streaming -------------------------------------------------------------------
+
+def match_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed match documents as a restartable stream; return the
+    stored ``matches`` (each match from its first delivery)."""
+    layout = IngestLayout(new_run_dir(spark, "ingest"))
+    ingest_matches(spark, table_path(data_dir, "match_docs"), layout)
+    return spark.read.parquet(layout.star.path("matches")).select(*MATCHES_COLUMNS)
+
+
+def day_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest as a stream, then replace every day touched by a corrected
+    match with the latest deliveries; return the resulting ``matches``."""
+    layout = IngestLayout(new_run_dir(spark, "replace"))
+    ingest_matches(spark, table_path(data_dir, "match_docs"), layout)
+    replace_days(spark, Landed(spark, data_dir).table("match_docs"), layout.star, layout.held_back)
+    return spark.read.parquet(layout.star.path("matches")).select(*MATCHES_COLUMNS)
+
+
+def daily_goal_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily match and goal totals from the delivery stream, with a two-day
+    lateness allowance after each kickoff day."""
+    root = new_run_dir(spark, "daily-totals")
+    return stream_daily_totals(
+        spark, table_path(data_dir, "match_docs"), f"{root}/counted", f"{root}/_checkpoint"
+    )
+
+
+def standings_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League standings kept current from the delivery stream by upserting
+    each match's latest result."""
+    root = new_run_dir(spark, "standings")
+    return stream_standings(
+        spark, table_path(data_dir, "match_docs"), f"{root}/latest", f"{root}/_checkpoint"
+    )
