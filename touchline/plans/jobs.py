@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import goals as goal_ops
+from touchline.operators import graph as graph_ops
 from touchline.operators import leagues as league_ops
+from touchline.operators import models as model_ops
 from touchline.operators import quality as quality_ops
+from touchline.operators import ratings as rating_ops
 from touchline.operators import results as result_ops
 from touchline.operators import scouting as scouting_ops
 from touchline.operators import star
 from touchline.operators.deliveries import current_deliveries
-from touchline.plans import loads
+from touchline.plans import loads, merge
 from touchline.plans.workspace import new_run_dir
 from touchline.schemas import FEED_RECORD, MATCHES_COLUMNS, SEASON_ROW
 from touchline.sources import feeds
@@ -430,3 +433,37 @@ def standings_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_standings(
         spark, table_path(data_dir, "match_docs"), f"{root}/latest", f"{root}/_checkpoint"
     )
+
+
+# -- merges, graphs and models ---------------------------------------------------------
+
+def player_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the player records season by season (one batch per ending year,
+    newest first) into a stored players table; return the final table."""
+    docs = Landed(spark, data_dir).table("player_docs")
+    state_path = f"{new_run_dir(spark, 'player-merge')}/players"
+    years = [r["ending_year"] for r in docs.select("ending_year").distinct().collect()]
+    for year in sorted(years, key=lambda y: (y is None, -(y or 0))):
+        batch = docs.where(F.col("ending_year").isNull() if year is None else F.col("ending_year") == year)
+        merge.merge_player_batch(batch, state_path)
+    return merge.stored_players(spark, state_path)
+
+
+def team_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of teams linked by chains of matches."""
+    return graph_ops.team_components(Landed(spark, data_dir).matches)
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo rating of every team after its last completed match."""
+    return rating_ops.elo_ratings(Landed(spark, data_dir).matches)
+
+
+def attendance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated crowds for matches with unknown (and held-out) attendance."""
+    return model_ops.attendance_imputation(Landed(spark, data_dir).matches)
+
+
+def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome probabilities for recent matches from pre-kickoff form."""
+    return model_ops.match_outcome_forecast(Landed(spark, data_dir).matches)
