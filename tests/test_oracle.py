@@ -11,7 +11,7 @@ from tests.conftest import DATA_ROOT, data_dir
 
 SQL = oracle_queries()
 #: Jobs that write partitioned tables run on the smallest scale.
-WRITERS = {"match_star_load", "match_stream_ingest", "day_replacement", "daily_goal_totals_stream"}
+WRITERS = {"match_star_load", "catalog_row_counts", "match_stream_ingest", "day_replacement", "daily_goal_totals_stream"}
 
 
 def _cases():

@@ -197,7 +197,9 @@ def matches_on(matches: DataFrame, day) -> DataFrame:
     """Matches kicking off in ``[day 00:00, next day 00:00)`` UTC.
 
     The bounds are epoch-second literals, so the filter reaches the Parquet
-    scan as a pushed-down range on ``date_unix``.
+    scan as a pushed-down range on ``date_unix``; the equivalent
+    ``match_date`` equality prunes day folders of a stored, partitioned
+    ``matches`` table.
     """
     import datetime as _dt
 
@@ -205,7 +207,8 @@ def matches_on(matches: DataFrame, day) -> DataFrame:
         day = _dt.date.fromisoformat(day)
     start = int(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc).timestamp())
     end = start + 86400
-    return matches.where((F.col("date_unix") >= start) & (F.col("date_unix") < end)).select(
+    in_day = (F.col("date_unix") >= start) & (F.col("date_unix") < end)
+    return matches.where(in_day & (F.col("match_date") == F.lit(day))).select(
         "match_id", "date_unix", "home_name", "away_name", "status"
     )
 
