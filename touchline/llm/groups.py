@@ -53,8 +53,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield table, np.concatenate([starts(table), [table.num_rows]])
 
 
-def tree_edges(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Few edges that connect what the links ``a``-``b`` between rows 0 to n - 1 connect; no row has many."""
+def first_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the rows 0 to n - 1 the first row that the links ``a``-``b`` connect it with, however indirectly."""
     root = np.arange(n)
     while True:
         before = root.copy()
@@ -63,12 +63,7 @@ def tree_edges(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
         np.minimum.at(root, b, least)
         root = root[root]
         if (root == before).all():
-            break
-    order = np.argsort(root, kind="stable")
-    first = np.searchsorted(root[order], root[order])
-    place = np.arange(n) - first
-    child = place > 0
-    return order[child], order[(first + (place - 1) // 8)[child]]
+            return root
 
 
 def classes(edges: DataFrame, label: str) -> DataFrame:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.groups import classes, in_blocks, tree_edges, whole_groups
+from touchline.llm.bloom import may_be_in
+from touchline.llm.groups import classes, first_linked, in_blocks, whole_groups
 from touchline.llm.shared import slices, stored
 from touchline.llm.words import BASE, mixed, words_of
 
@@ -57,9 +58,9 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The MinHash values of every text that has shingles."""
+    """The lower halves of the MinHash values of every text that has shingles; different values rarely share them."""
     short = (hashes >> np.uint64(32)).astype("uint32")
-    return np.stack([np.minimum.reduceat(short * seed, first[:-1][np.diff(first) > 0]) for seed in SEEDS], axis=1)
+    return np.stack([np.minimum.reduceat(short * seed, first[:-1][np.diff(first) > 0]) for seed in SEEDS], axis=1).astype("uint16")
 
 
 @lru_cache(maxsize=4)
@@ -123,20 +124,20 @@ def _marks(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 hashes, first, whole = shingle_sets(part.column("text"))
                 has = np.diff(first) > 0
-                values = np.zeros((len(has), VALUES), "uint32")
+                values = np.zeros((len(has), VALUES), "uint16")
                 if has.any():
                     values[has] = signatures(hashes, first)
                 own = part.column("doc_id").to_numpy()
                 one, two = np.where(has, whole.view("int64"), [own, own])
                 data = pa.py_buffer(np.ascontiguousarray(values))
-                binary = pa.Array.from_buffers(pa.binary(VALUES * 4), len(has), [None, data]).cast(pa.binary())
+                binary = pa.Array.from_buffers(pa.binary(VALUES * 2), len(has), [None, data]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(one), pa.array(two), pa.array(has), binary], ["doc_id", "one", "two", "has", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(mark, "doc_id long, one long, two long, has boolean, sketch binary")
 
 
 def _sketches(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "uint32").reshape(-1, VALUES)
+    return np.frombuffer(b"".join(column.to_pylist()), "uint16").reshape(-1, VALUES)
 
 
 def _bands(texts: DataFrame) -> DataFrame:
@@ -160,10 +161,9 @@ def _likely_links(texts: DataFrame, threshold: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["bucket", "pair"]):
-            a, b = likely_pairs(_sketches(table.column("sketch")), starts, threshold)
-            a, b = tree_edges(table.num_rows, a, b)
-            ids = table.column("id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+            first = first_linked(table.num_rows, *likely_pairs(_sketches(table.column("sketch")), starts, threshold))
+            ids, linked = table.column("id").to_numpy(), first < np.arange(len(first))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[first[linked]])], ["a", "b"])
 
     dealt = in_blocks(members, "bucket", "size").join(texts.select("id", "sketch"), "id").select("bucket", "pair", "id", "sketch")
     return dealt.repartition("bucket", "pair").sortWithinPartitions("bucket", "pair", "id").mapInArrow(compare, "a long, b long")
@@ -192,12 +192,11 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 blocks = own[low:high]
                 if blocks.min() < blocks.max():  # links within a block are counted where it meets itself
                     linked &= blocks[:, None] != blocks
-                a, b = tree_edges(high - low, *np.nonzero(linked))
-                up = np.full(high - low, -1)
-                up[a] = b
-                yield pa.RecordBatch.from_arrays([pa.array(ids[low:high]), pa.array(np.where(up < 0, ids[low:high], ids[low:high][up])), pa.array(linked @ copies[low:high])], ["a", "b", "links"])
+                first = first_linked(high - low, *np.nonzero(linked))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[low:high]), pa.array(ids[low:high][first]), pa.array(linked @ copies[low:high])], ["a", "b", "links"])
 
-    dealt = in_blocks(members.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id"), "class_id", "size")
+    own = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(may_be_in(members, "id"))  # few other texts are shuffled
+    dealt = in_blocks(members.join(own, "id"), "class_id", "size")
     verified = stored(dealt.select("class_id", "pair", "own", "id", "copies", "text").repartition("class_id", "pair").sortWithinPartitions("class_id", "pair", "id")
                       .mapInArrow(verify, "a long, b long, links long"), "verified-links")
     counts = verified.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

@@ -8,21 +8,12 @@ are joined with the list to remove the filter's false positives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
+from touchline.llm.bloom import may_be_in
 from touchline.llm.shared import stored
 
-#: Blocks of a filter at most: 64 MB.  A longer list means more false positives for the join to remove.
-MOST_BLOCKS = 1 << 20
-#: Listed addresses for each block of 512 bits.
-PER_BLOCK = 32
-WORDS = 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,23 +34,6 @@ def canonical(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise("")))
 
 
-def bloom_filter(keys: DataFrame, n_keys: int) -> np.ndarray:
-    """A filter of the hashes in column ``hash``: eight words for each block, and each hash sets one bit in each word."""
-    blocks = min(MOST_BLOCKS, 1 << max(0, n_keys // PER_BLOCK).bit_length())
-    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("hash", 6 * i + 4).bitwiseAND(63).cast("int"))
-    set_bits = keys.groupBy(F.xxhash64("hash").bitwiseAND(blocks - 1).alias("block")).agg(*(F.bit_or(bit(i)).alias(f"w{i}") for i in range(WORDS)))
-    words = np.zeros((blocks, WORDS), "int64")
-    rows = set_bits.toPandas().to_numpy("int64")
-    words[rows[:, 0]] = rows[:, 1:]
-    return words
-
-
-def possible_hits(words: np.ndarray, block: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Which keys have all their bits set."""
-    bits = key.astype("uint64")[:, None] >> (6 * np.arange(WORDS, dtype="uint64") + np.uint64(4)) & np.uint64(63)
-    return ((words[block].view("uint64") >> bits & np.uint64(1)) == 1).all(axis=1)
-
-
 def rule_column(host: Column, path: Column, rules: list[tuple[str, str]], outcome: bool) -> Column:
     """Of the longest fitting ``(verdict, "host/path")`` rule, the verdict (``outcome``) or the rule; else null."""
     made = F.lit(None).cast("string")
@@ -77,19 +51,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFrame
     rule decides; without one, listed pages are blocked and others allowed.  An address
     that is null or has no ``://`` has an empty host and path, fits no rule and is never listed.
     """
-    keys = stored(listed.select(canonical(F.col("url")).alias("key")).where("key is not null").distinct().withColumn("hash", F.xxhash64("key")), "listed-urls")
-    words = keys.sparkSession.sparkContext.broadcast(bloom_filter(keys, keys.count()))
-
-    @pandas_udf("boolean")
-    def possible(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        table = words.value
-        for block, key in batches:
-            yield pd.Series(possible_hits(table, block.to_numpy() & (len(table) - 1), key.to_numpy()))
-
+    keys = stored(listed.select(canonical(F.col("url")).alias("key")).where("key is not null").distinct(), "listed-urls")
     url = F.col("url")
-    judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical(url).alias("key")).withColumn("hash", F.xxhash64("key"))
+    judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical(url).alias("key"))
     judged = judged.withColumns({"rule": rule_column(F.col("host"), F.col("path"), rules, False), "verdict": rule_column(F.col("host"), F.col("path"), rules, True)})
-    judged = judged.withColumn("possible", possible(F.xxhash64("hash"), "hash") & F.col("key").isNotNull())
+    judged = judged.withColumn("possible", F.col("key").isNotNull() & may_be_in(keys, "key"))
     hits = judged.where("possible").join(keys.select("key", F.lit(True).alias("listed")), "key", "left")
     both = hits.unionByName(judged.where("not possible").withColumn("listed", F.lit(False)))
     listed_too = F.coalesce("listed", F.lit(False))
