@@ -79,6 +79,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     Both inputs have ``vec_id`` and ``vector`` (whole numbers).  A query's own
     id is no candidate of it; fewer candidates than ``k`` are all returned;
     equal scores rank by id.  A shorter vector counts as continued with zeros.
+    Scores beyond a long's range become its least or greatest value.
     """
     blocks = lambda df, size: max(1, -(-df.count() // size))
     n_queries, n_candidates = blocks(queries, QUERY_BLOCK), blocks(candidates, CANDIDATE_BLOCK)
