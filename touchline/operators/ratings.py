@@ -31,7 +31,6 @@ def elo_ratings(
     matches: DataFrame,
     k: float = 20.0,
     start: float = 1500.0,
-    max_rounds: int = 1_000_000,
 ) -> DataFrame:
     """``team_id, rating, matches`` after every completed match with a kickoff.
 
@@ -66,7 +65,7 @@ def elo_ratings(
             "team_id", F.lit(float(start)).alias("rating"), F.lit(0).alias("done")
         )
     )
-    for _ in range(max_rounds):
+    while True:
         home = state.select(F.col("team_id").alias("homeid"), F.col("rating").alias("rh"), F.col("done").alias("hdone"))
         away = state.select(F.col("team_id").alias("awayid"), F.col("rating").alias("ra"), F.col("done").alias("adone"))
         ready = (
@@ -96,8 +95,6 @@ def elo_ratings(
         new_pending = _materialise(pending.join(ready.select("match_id"), "match_id", "left_anti"))
         ready.unpersist()
         state, pending = new_state, new_pending
-    else:
-        raise RuntimeError(f"ratings did not settle in {max_rounds} rounds")
     return state.where(F.col("done") > 0).select(
         "team_id", "rating", F.col("done").cast("bigint").alias("matches")
     )

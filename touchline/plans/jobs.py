@@ -32,7 +32,7 @@ from touchline.streaming.ingest import IngestLayout, ingest_matches
 from touchline.streaming.replace import replace_days
 from touchline.streaming.standings import stream_standings
 from touchline.streaming.totals import stream_daily_totals
-from touchline.sources.sinks import write_csv, write_json_lines
+from touchline.sources.sinks import read_csv, read_json_lines, write_csv, write_json_lines
 
 
 class Landed:
@@ -163,7 +163,7 @@ def feed_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap usable archived responses into records, landed as JSON Lines."""
     out = f"{new_run_dir(spark, 'feed-records')}/records"
     write_json_lines(Landed(spark, data_dir).unwrapped, out)
-    return spark.read.schema(FEED_RECORD).json(out)
+    return read_json_lines(spark, out, FEED_RECORD)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def league_season_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the league list into seasons and export it as CSV."""
     out = f"{new_run_dir(spark, 'league-seasons')}/seasons_csv"
     write_csv(league_ops.league_seasons(Landed(spark, data_dir).table("league_list")), out)
-    return spark.read.schema(SEASON_ROW).option("header", True).csv(out)
+    return read_csv(spark, out, SEASON_ROW)
 
 
 def league_matches_high_scoring(spark: SparkSession, data_dir: str, min_goals: int = 3) -> DataFrame:

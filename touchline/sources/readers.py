@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from touchline import schemas
 
@@ -39,16 +40,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
-    if fmt == "json":
-        # Documents are UTF-8 JSON; a file may hold one object, one array of
-        # objects (one row per element) or JSON Lines.
-        return reader.option("multiLine", True).json(path) if _is_multiline(path) else reader.json(path)
-    return reader.format(fmt).load(path)
-
+    """``json``: a record, or an array of records, on every line.  ``json_document``: one record or array for each file, on any number of lines.
 
-def _is_multiline(path: str) -> bool:
-    return path.endswith(".json") and not path.endswith(".jsonl")
+    A record that can't be read fails the job instead of becoming a row of
+    NULLs.  So does a file that goes on after its one document.
+    """
+    if fmt == "json":
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    if fmt == "json_document":
+        # In brackets, a second document is an error; the parser would skip it otherwise.
+        text = F.concat(F.lit("["), "value", F.lit("]"))
+        parsed = lambda kind: F.from_json(text, kind, {"mode": "FAILFAST"})
+        records = F.when(F.col("value").rlike(r"^\s*\["), F.flatten(parsed(ArrayType(ArrayType(schema))))).otherwise(parsed(ArrayType(schema)))
+        return spark.read.text(path, wholetext=True).where(F.col("value").rlike(r"\S")).select(F.inline(records))
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def scan_matches(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
@@ -57,12 +62,12 @@ def scan_matches(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame
 
 
 def scan_players(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    """Player documents; an array-rooted file gives one row per season record."""
+    """Player documents; an array gives one row per season record."""
     return _read(spark, path, schemas.PLAYER_DOC, fmt)
 
 
 def scan_teams(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    """Team documents; object- and array-rooted files both read."""
+    """Team documents; objects and arrays both read."""
     return _read(spark, path, schemas.TEAM_DOC, fmt)
 
 
