@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from touchline.llm import repeated_passages
 from touchline.llm.decontamination import contained_items
 from touchline.llm.pieces import encode_decode
 from touchline.llm.repeated_passages import remove_repeated
@@ -91,6 +92,19 @@ def test_every_repeated_window_goes(docs, rows):
         assert hashlib.sha256(got[i]["text"].encode()).digest() == hashlib.sha256(left.encode()).digest()
 
 
+def test_a_passage_in_very_many_texts_makes_no_large_group(spark, monkeypatch):
+    passage, largest = " ".join(f"p{i}" for i in range(40)), []
+    docs = spark.createDataFrame([(i, " ".join([*(f"a{i}x{k}" for k in range(30)), passage, *(f"b{i}x{k}" for k in range(30))])) for i in range(600)], "doc_id long, text string")
+
+    def measured(shards, window, match=repeated_passages._repeated_windows):
+        largest.append(shards.groupBy("shard").count().agg({"count": "max"}).first()[0] or 0)
+        return match(shards, window)
+
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", measured)
+    assert {(r["n_words"], r["n_removed"]) for r in remove_repeated(docs).collect()} == {(100, 40)}
+    assert largest[0] <= repeated_passages.HEAVY
+
+
 def test_similar_texts_equal_all_pairs(docs, rows):
     sets = {i: shingles(t) for i, t in rows}
     first, links = {i: i for i in sets}, Counter()

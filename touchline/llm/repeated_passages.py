@@ -9,8 +9,8 @@ hold a repeated window; they are the reference shards, one for each anchor.
 A shard's distinct segments become a suffix automaton that knows how often each
 of their substrings occurs.  The segments are streamed through it, and where the
 match reaches the window's length, the automaton's count tells whether the window is repeated.
-Anchors with very many different segments, such as a common phrase, are split
-into one shard for each window.
+Anchors with very many different segments, such as a common phrase, have no
+automaton: only the hashes of their windows are counted, which no single task has to hold.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.groups import whole_groups
@@ -29,7 +29,7 @@ from touchline.llm.words import SPACES, Words, words_of
 
 #: Words of an anchor.
 ANCHOR = 8
-#: Distinct segments with which a shard is split by window.
+#: Distinct segments above which an anchor's windows are counted by hash.
 HEAVY = 256
 PLACES = np.uint64((1 << 28) - 1)
 
@@ -127,7 +127,7 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _shards(texts: DataFrame, window: int) -> DataFrame:
-    """The words of the segments listed in ``segments`` beside each text, by shard."""
+    """The segments listed in ``segments`` beside each text: their words by anchor, or for heavy ones a row without words for each window."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,22 +139,22 @@ def _shards(texts: DataFrame, window: int) -> DataFrame:
                 rows = np.repeat(np.arange(len(at)), np.where(heavy, n, 1))
                 offset = np.arange(len(rows)) - np.searchsorted(rows, rows)
                 low = words.first[text[rows]] + at[rows] + offset
-                length = np.where(heavy, window, n + window - 1)[rows]
+                length = np.where(heavy, 0, n + window - 1)[rows]
                 key = np.where(heavy[rows], words.spans(low, low + window).view("int64"), anchor[rows])
                 ends = np.cumsum(length)
                 gather = np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - ends + length, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(anchor[rows]), pa.array(segment[rows]), pa.array(offset), pa.array(copies[rows]),
+                    [pa.array(key), pa.array(anchor[rows]), pa.array(segment[rows]), pa.array(offset), pa.array(copies[rows]), pa.array(heavy[rows]),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype("int32")), pa.array(words.hashes[gather].view("int64")))],
-                    ["shard", "anchor", "segment", "offset", "copies", "words"])
+                    ["shard", "anchor", "segment", "offset", "copies", "heavy", "words"])
 
-    return texts.mapInArrow(read, "shard long, anchor long, segment long, offset long, copies long, words array<long>")
+    return texts.mapInArrow(read, "shard long, anchor long, segment long, offset long, copies long, heavy boolean, words array<long>")
 
 
 def _repeated_windows(shards: DataFrame, window: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["shard"]):
-            words, copies, offsets = (table.column(c).to_pylist() for c in ("words", "copies", "offset"))
+            words, copies = (table.column(c).to_pylist() for c in ("words", "copies"))
             found = np.zeros(table.num_rows, "int64")
             for low, high in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                 if high - low > 1:
@@ -162,12 +162,22 @@ def _repeated_windows(shards: DataFrame, window: int) -> DataFrame:
                     for i in range(low, high):
                         automaton.add(words[i], copies[i])
                     automaton.finish()
-                    found[low:high] = [automaton.repeated(words[i], window) << offsets[i] for i in range(low, high)]
+                    found[low:high] = [automaton.repeated(words[i], window) for i in range(low, high)]
             yield pa.RecordBatch.from_arrays([table.column("anchor").combine_chunks(), table.column("segment").combine_chunks(), pa.array(found)], ["anchor", "segment", "windows"])
 
     return shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(match, "anchor long, segment long, windows long")
 
 
+def _bits(places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), places.cast("int"))
+
+
+def _repeated_hashes(windows: DataFrame) -> DataFrame:
+    """As ``_repeated_windows``, for segments of which every window is a row."""
+    several = stored(windows.groupBy("shard").agg(F.sum("copies").alias("times")).where("times > 1").select("shard"), "repeated-hashes")
+    return windows.join(several, "shard").select("anchor", "segment", _bits(F.col("offset")).alias("windows"))
+
+
 def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs``.
 
@@ -184,8 +194,9 @@ def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
     several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1"), "anchor-sizes")
     listed = distinct.join(several, "anchor").groupBy(F.col("one.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("anchor", "segment", "one.at", "n", "copies", (F.col("different") > HEAVY).alias("heavy"))).alias("segments"))
-    found = _repeated_windows(_shards(texts.join(listed, "doc_id").select("text", "segments"), window), window)
-    whole = distinct.where("copies > 1").select("anchor", "segment", (F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n").cast("int")) - 1).alias("windows"))
+    shards = stored(_shards(texts.join(listed, "doc_id").select("text", "segments"), window), "shards")
+    found = _repeated_windows(shards.where("not heavy"), window).unionByName(_repeated_hashes(shards.where("heavy")))
+    whole = distinct.where("copies > 1").select("anchor", "segment", (_bits(F.col("n")) - 1).alias("windows"))
     judged = stored(found.unionByName(whole).groupBy("anchor", "segment").agg(F.bit_or("windows").alias("windows")).where("windows <> 0"), "repeated-windows")
     places = kept.join(judged, ["anchor", "segment"]).groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("repeated"))
 
