@@ -143,6 +143,14 @@ def test_items_are_found_in_long_documents(spark, docs, rows):
     assert {r["doc_id"]: r["item_ids"] for r in contained_items(docs, benchmark).collect()} == want
 
 
+def test_short_items_are_found_at_every_place(spark):
+    made = lambda name, n: [f"{name}x{k}" for k in range(n)]
+    items = {i: made(f"item{i}", 5 + i % 4) for i in range(400)}
+    docs = spark.createDataFrame([(i, " ".join([*made(f"a{i}", i % 97), *item, *made(f"b{i}", 100)])) for i, item in items.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    assert {r["doc_id"]: r["item_ids"] for r in contained_items(docs, benchmark).collect()} == {i: [i] for i in items}
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert similar_texts(none).count() == remove_repeated(none).count() == contained_items(none, none.selectExpr("doc_id as item_id", "text")).count() == 0

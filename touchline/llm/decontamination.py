@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, however long the documents are.
 
 MinHash compares sets of similar size, but an item is a small part of a long
-document.  So items are partitioned by size, and for every size class the
+document.  So items are partitioned by size into classes of up to 1, 2, 4, 8...
+shingles, which keeps even the shortest items from drowning, and for every class the
 documents are cut into overlapping stretches of twice the class's greatest
 size, each of which contains any item that starts in its first half.  Item and stretch then
 share a good part of their shingles, and a few dozen MinHash values find them.
@@ -22,9 +23,7 @@ from touchline.llm.words import Words, mixed, words_of
 
 SHINGLE = 5
 #: At this many values, an item of which 0.8 is in a stretch is missed once in 100,000 times at most.
-VALUES = 48
-#: Shingles of the smallest size class; every further class is twice as large.
-SMALLEST = 16
+VALUES = 56
 #: Bytes of benchmark text that are looked up together; a larger benchmark takes several passes.
 TOGETHER = 16_000_000
 SEEDS = (mixed(np.arange(1, VALUES + 1, dtype="uint64")) | np.uint64(1)).astype("uint32")
@@ -44,7 +43,7 @@ class Items:
         found: dict[int, list[tuple[np.ndarray, int]]] = {}
         for i, n in enumerate(np.diff(first)):
             if n:
-                size = SMALLEST << max(0, int(n - 1) // SMALLEST).bit_length()
+                size = 1 << int(n - 1).bit_length()
                 own = (halved(hashes[first[i] : first[i + 1]])[:, None] * SEEDS).min(axis=0)
                 found.setdefault(size, []).append((own, i))
         self.classes = {}
