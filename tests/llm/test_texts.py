@@ -11,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from touchline.llm import repeated_passages
+from touchline.llm import decontamination, repeated_passages
 from touchline.llm.decontamination import contained_items
 from touchline.llm.pieces import encode_decode
 from touchline.llm.repeated_passages import remove_repeated
@@ -151,6 +151,22 @@ def test_short_items_are_found_at_every_place(spark):
     assert {r["doc_id"]: r["item_ids"] for r in contained_items(docs, benchmark).collect()} == {i: [i] for i in items}
 
 
+def test_a_pass_holds_a_bounded_part_of_the_benchmark(spark, monkeypatch):
+    texts, sizes = [" ".join(f"t{i}x{k}" for k in range(20)) for i in range(30)], []
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, texts[0 if i >= 30 else i]) for i in range(130)], "item_id long, text string")
+
+    def measured(docs, part, least, search=decontamination._pass):
+        sizes.append(part.selectExpr("sum(octet_length(text))").first()[0])
+        return search(docs, part, least)
+
+    monkeypatch.setattr(decontamination, "TOGETHER", 2000)
+    monkeypatch.setattr(decontamination, "_pass", measured)
+    want = {i: [i] for i in range(1, 30)} | {0: [0, *range(30, 130)]}
+    assert {r["doc_id"]: r["item_ids"] for r in contained_items(docs, benchmark).collect()} == want
+    assert len(sizes) > 1 and max(sizes) <= 2000
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert similar_texts(none).count() == remove_repeated(none).count() == contained_items(none, none.selectExpr("doc_id as item_id", "text")).count() == 0

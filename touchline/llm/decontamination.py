@@ -12,19 +12,20 @@ Found pairs are verified by exact containment of the item's shingles, read as wo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import slices
+from touchline.llm.shared import slices, stored
 from touchline.llm.words import Words, mixed, words_of
 
 SHINGLE = 5
 #: At this many values, an item of which 0.8 is in a stretch is missed once in 100,000 times at most.
 VALUES = 56
-#: Bytes of benchmark text that are looked up together; a larger benchmark takes several passes.
+#: Bytes of different benchmark texts that are looked up together; a larger benchmark takes several passes.
 TOGETHER = 16_000_000
 SEEDS = (mixed(np.arange(1, VALUES + 1, dtype="uint64")) | np.uint64(1)).astype("uint32")
 
@@ -105,19 +106,34 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -
     punctuation are ignored.  Items of fewer than five words, null ones included, have no shingle and are never found.
     """
     keyed = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    passes = 1 + (keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TOGETHER
-    found = [_pass(docs, keyed.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i), least) for i in range(passes)]
-    if passes == 1:
-        return found[0]
-    merged = found[0]
-    for other in found[1:]:
-        merged = merged.unionByName(other)
-    return merged.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("item_ids"))).alias("item_ids"), F.max("containment").alias("containment"))
-
-
-def _pass(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
-    rows = benchmark.collect()  # of bounded size, see TOGETHER
-    held = docs.sparkSession.sparkContext.broadcast(Items([r["item_id"] for r in rows], [r["text"] for r in rows]))
+    same = F.collect_list(F.struct("item_id")).getField("item_id")  # null ids stay
+    texts = stored(keyed.groupBy("text").agg(same.alias("item_ids")).withColumn("text_id", F.monotonically_increasing_id()), "benchmark-texts")
+    found = None
+    for some in _passes(texts):
+        one = _pass(docs, some, least)
+        found = one if found is None else found.unionByName(one)
+    return found.join(texts.select("text_id", "item_ids"), "text_id").groupBy("doc_id").agg(
+        F.array_sort(F.flatten(F.collect_list("item_ids"))).alias("item_ids"), F.max("containment").alias("containment"))
+
+
+def _passes(texts: DataFrame) -> list[DataFrame]:
+    """``texts`` in parts of up to ``TOGETHER`` bytes; only a share that is longer by itself, such as one huge text, exceeds it."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shares = 1 + total * 64 // TOGETHER
+    share = F.pmod(F.xxhash64("text"), F.lit(shares))
+    cuts, size = [0], 0
+    for nth, length in texts.groupBy(share.alias("share")).agg(F.sum(F.octet_length("text"))).orderBy("share").collect():
+        if size and size + length > TOGETHER:
+            cuts.append(nth)
+            size = 0
+        size += length
+    return [texts.where((share >= low) & (share < high)) for low, high in pairwise([*cuts, shares])]
+
+
+def _pass(docs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``doc_id, text_id, containment`` for the texts of one pass, which leave memory before the next one."""
+    rows = texts.select("text_id", "text").collect()  # of bounded size, see TOGETHER
+    held = docs.sparkSession.sparkContext.broadcast(Items([r["text_id"] for r in rows], [r["text"] for r in rows]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = held.value
@@ -131,12 +147,11 @@ def _pass(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
                     own = shingles(words, start + shift, end + shift + SHINGLE - 1)
                     now = len(items.shingles[item] & own) / len(items.shingles[item])
                     share[text, item] = max(now, share.get((text, item), 0.0))
-                kept = sorted((text, items.ids[item], s) for (text, item), s in share.items() if s >= least)
-                by_text: dict[int, list[tuple[int, float]]] = {}
-                for text, item, s in kept:
-                    by_text.setdefault(text, []).append((item, s))
+                kept = [(text, items.ids[item], s) for (text, item), s in share.items() if s >= least]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(list(by_text), pa.int64())), pa.array([[i for i, _ in x] for x in by_text.values()], pa.list_(pa.int64())),
-                     pa.array([max(s for _, s in x) for x in by_text.values()], pa.float64())], ["doc_id", "item_ids", "containment"])
+                    [part.column("doc_id").take(pa.array([k[0] for k in kept], pa.int64())), pa.array([k[1] for k in kept], pa.int64()), pa.array([k[2] for k in kept], pa.float64())],
+                    ["doc_id", "text_id", "containment"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_ids array<long>, containment double")
+    found = stored(docs.select("doc_id", "text").mapInArrow(search, "doc_id long, text_id long, containment double"), "benchmark-pass")
+    held.destroy()
+    return found
