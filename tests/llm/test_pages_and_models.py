@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.llm import language
 from touchline.llm.language import fit_characters, identify_languages
 from touchline.llm.pseudonyms import permuted, permuted_pair, pseudonymize
 from touchline.llm.quality import fit_quality, quality_score
@@ -104,6 +105,12 @@ def test_quality_is_learned_from_some_bad_passages(spark):
     assert fit_quality(docs.limit(0).drop("quality"), docs.limit(0)).p
 
 
+def test_a_rare_language_is_known(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LABELLED", 20)
+    docs = spark.createDataFrame([(i, "some words", "fi" if i == 700 else "en") for i in range(2000)], "doc_id long, text string, lang string")
+    assert fit_characters(docs).languages == ["en", "fi"]
+
+
 def test_languages_from_text_markup_and_host(spark):
     words = {"en": ["the", "with", "house", "and"], "fr": ["le", "avec", "maison", "été"], "de": ["der", "mit", "häuser", "und"]}
     rng = random.Random(3)

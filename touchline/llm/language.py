@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from touchline.llm.shared import slices, some_rows, stored
+from touchline.llm.shared import slices, stored
 from touchline.llm.url_filter import host_of
 
-#: Labelled documents that the character model is fitted to, at most.
+#: Labelled documents of each language that the character model is fitted to, about; of a rarer language all.
 MOST_LABELLED = 10_000
 #: Hashed sequences of four bytes.
 BUCKETS = 1 << 16
@@ -53,9 +53,10 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_characters(docs: DataFrame) -> CharacterModel:
-    """Fitted to at most ``MOST_LABELLED`` rows of ``docs`` (``doc_id, text, lang``) with a language."""
-    some = some_rows(docs.where("lang is not null").select("doc_id", "lang"), MOST_LABELLED)
-    languages = sorted(r["lang"] for r in some.select("lang").distinct().collect())
+    """Fitted to about ``MOST_LABELLED`` rows of every language in ``docs`` (``doc_id, text, lang``), the same ones in every run."""
+    sizes = stored(docs.where("lang is not null").groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("size") < F.lit(MOST_LABELLED << 30)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), "int64")
@@ -67,7 +68,7 @@ def fit_characters(docs: DataFrame) -> CharacterModel:
         row, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(bucket), pa.array(total[row, bucket])], ["row", "bucket", "n"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "lang").mapInArrow(count, "row long, bucket long, n long")
+    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang").mapInArrow(count, "row long, bucket long, n long")
     counted = rows.groupBy("row", "bucket").agg(F.sum("n").alias("n")).toPandas().to_numpy("int64")
     made = np.full((max(1, len(languages)), BUCKETS), 0.5)
     np.add.at(made, (counted[:, 0], counted[:, 1]), counted[:, 2])
