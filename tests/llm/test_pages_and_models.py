@@ -30,6 +30,9 @@ PRIVATE = {
     "31.12.2024": r"[0-3]\d\.[01]\d\.20\d\d",
     "123-45-6789": r"\d{3}-\d{2}-\d{4}",
     'token = "04dbebab91ab85687d33"': r'token = "[0-9a-z]{20}"',
+    "1987-03-05T10:00": r"19\d\d-[01]\d-[0-3]\dT10:00",
+    "3/5/1987": r"1?\d/[1-3]?\d/19\d\d",
+    "5.3.1987": r"[1-3]?\d\.1?\d\.19\d\d",
 }
 PUBLIC = ["4111111111111112", "999.1.1.1", "2023-02-30", "666-12-1234", "DE88370400440532013000", "12 words", None, ""]
 

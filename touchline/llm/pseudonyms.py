@@ -14,7 +14,7 @@ What is replaced, once it passes its own check:
 * IBANs whose check digits are right (country and length stay),
 * social security numbers of a range that is issued,
 * phone numbers with a country code or area code (the country code stays),
-* calendar dates of the years 1000 to 9999 (the century stays),
+* calendar dates of the years 1000 to 9999, with or without leading zeros or a time after ``T`` (century and time stay),
 * quoted values assigned to a name such as ``token`` or ``password``.
 """
 
@@ -31,7 +31,8 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){
 SECRET = r"(?<!\w)(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,4}[=:]\s{0,4}[\"'][^\"'\s]{8,256}[\"']"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?!\w|[./-]\d)"
+DATE = (r"(?<![\w./-])(?:\d{4}-\d{1,2}-\d{1,2}(?=T\d)"
+        r"|(?:\d{4}-\d{1,2}-\d{1,2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?!\w|[./-]\d))")
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d)")
@@ -154,10 +155,13 @@ def _date_as(m: Column, form: str, key: str) -> Column:
 
 
 def _date(m: Column, key: str) -> Column:
-    made = F.lit(None).cast("string")
-    for start, form in reversed(DATE_FORMATS.items()):
-        made = F.when(m.rlike(start), _date_as(m, form, key)).otherwise(made)
-    return made
+    def moved(full: Column) -> Column:
+        made = F.lit(None).cast("string")
+        for start, form in reversed(DATE_FORMATS.items()):
+            made = F.when(full.rlike(start), _date_as(full, form, key)).otherwise(made)
+        return _let(made, lambda new: F.when(full == m, new).otherwise(F.regexp_replace(new, r"\b0(\d)\b", "$1")))
+
+    return _let(F.regexp_replace(m, r"\b(\d)\b", "0$1"), moved)
 
 
 def _social(m: Column, key: str) -> Column:
