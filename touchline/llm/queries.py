@@ -10,7 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from touchline.llm.alignment import align_tokens, link_sums
 from touchline.llm.decontamination import contained_items
 from touchline.llm.language import fit_characters, identify_languages
 from touchline.llm.pieces import encode_decode
@@ -92,3 +94,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, piece_ids, decoded, lossless``: every document encoded and decoded again."""
     return encode_decode(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``: how the tokens of two tokenizers match in every document."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    sums = link_sums(aligned, SentencePieceProcessor(model_proto=model).vocab_size())
+    links = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest).join(sums, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *links, "groups_sha256")
