@@ -42,7 +42,8 @@ def test_variants_equal_all_pairs(spark, monkeypatch, part):
     words = ["".join(rng.choices("abÉéßxyz", k=rng.randint(4, 9))) for _ in range(60)]
     words += [w[:i] + rng.choice(["", "a", "é"]) + w[i + rng.randint(0, 1) :] for w in words * 4 for i in [rng.randrange(len(w))]]
     words += ["x" * 40_000, "x" * 39_999 + "y", "x" * 39_999, "Spelling", "speling", "spellling", "spelxing", "aaaaab", "baaaaa", "aaaaa"]
-    texts = [None, "", "1 2 3", "tiny"] + [" ".join(rng.choices(words, weights=[3 ** (i % 6) for i in range(len(words))], k=300)) + ". " + "-".join(words) for _ in range(4)]
+    chain = ["chainz"] + ["chainzb"] * 3 + ["chainzbc"] * 7
+    texts = [None, "", "1 2 3", "tiny"] + [" ".join(rng.choices(words, weights=[3 ** (i % 6) for i in range(len(words))], k=300)) + ". " + "-".join(words + chain) for _ in range(4)]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, word string, n int")
     want = expected(texts)
     got = {r["word"]: (r["form"], r["root"], r["n"], r["n_near"], r["form_n"]) for r in spelling_variants(letter_runs(docs)).collect()}

@@ -4,6 +4,7 @@ Texts are normalized, spaces become marks, and every mark starts a new
 word.  The distinct words of a batch are sorted, which lays them out as a
 depth-first walk through their trie: the forward scores of a word are valid
 up to the prefix it shares with the word before, so only the rest is scored.
+An automaton over the vocabulary names the pieces that end at each character.
 
 A unigram model takes the path with the greatest sum of piece scores.  A BPE
 model's path is the one in which no two neighbours would have been merged
@@ -15,9 +16,9 @@ model's own encoding.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -29,8 +30,23 @@ from touchline.llm.shared import slices
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Distinct words and pairs that a worker remembers.
-MEMORY = 500_000
+#: Distinct words and pairs that a worker remembers; the words of the time before are kept until as many new ones are known.
+MEMORY = 300_000
+
+
+class Pairs(dict):
+    """Whether a BPE model leaves two neighbours as they are, by the first one's id times the number of pieces plus the second one's."""
+
+    def __init__(self, plain: SentencePieceProcessor, text: list[str]):
+        self.plain, self.text = plain, text
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MEMORY:
+            self.clear()
+        last, piece = divmod(pair, len(self.text))
+        # Characters without a piece, whose id is -1, never merge.
+        splits = self[pair] = last < 0 or self.plain.encode(self.text[last] + self.text[piece]) == [last, piece]
+        return splits
 
 
 class Pieces:
@@ -43,7 +59,6 @@ class Pieces:
         self.id = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
         self.text = [p.piece for p in spec.pieces]
         self.score = [p.score for p in spec.pieces]
-        self.longest = max(map(len, self.id), default=1)
         self.unknown = self.processor.unk_id()
         normal = [p.score for p in spec.pieces if p.type == kinds.NORMAL]
         self.unknown_score = min(normal, default=0.0) - 10.0
@@ -58,56 +73,83 @@ class Pieces:
         spec.normalizer_spec.remove_extra_whitespaces = False
         self.plain = SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-
-    def splits_at(self, last: int, piece: int) -> bool:
-        """Whether a BPE model leaves the two neighbours as they are."""
-        if last < 0 or piece < 0:  # characters without a piece never merge
-            return True
-        pair = last, piece
-        if pair not in self.pairs:
-            if len(self.pairs) >= MEMORY:
-                self.pairs.clear()
-            self.pairs[pair] = self.plain.encode(self.text[last] + self.text[piece]) == [last, piece]
-        return self.pairs[pair]
+        self.before: dict[str, bytes] = {}
+        self.pairs = Pairs(self.plain, self.text)
+        self.automaton()
+
+    def automaton(self) -> None:
+        """A trie of all pieces whose nodes also know where the longest shorter ending goes on, and which pieces end there, longest first."""
+        self.steps, self.fail, self.ending = [{}], [0], [()]
+        for piece, i in self.id.items():
+            at = 0
+            for letter in piece:
+                at = self.steps[at].setdefault(letter, len(self.steps))
+                if at == len(self.steps):
+                    self.steps.append({})
+                    self.fail.append(0)
+                    self.ending.append(())
+            self.ending[at] = ((len(piece), i),)
+        level = list(self.steps[0].values())
+        while level:
+            for at in level:
+                self.ending[at] += self.ending[self.fail[at]]
+                for letter, further in self.steps[at].items():
+                    shorter = self.fail[at]
+                    while shorter and letter not in self.steps[shorter]:
+                        shorter = self.fail[shorter]
+                    self.fail[further] = self.steps[shorter].get(letter, 0)
+            level = [further for at in level for further in self.steps[at].values()]
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode distinct words in the order of their trie's depth-first walk."""
-        before, score, back, last = "", [0.0], [0], [-1]
+        steps, fail, ending, pairs, scores, size = self.steps, self.fail, self.ending, self.pairs, self.score, len(self.text)
+        # For each end of a prefix: the automaton's node, and the score, last piece and its length on the way there.
+        before, node, score, last, back = "", [0], [0.0], [-1], [0]
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
-            del score[shared + 1:], back[shared + 1:], last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                best = None
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.id.get(word[start:end])
-                    if piece is None and end - start == 1:
-                        piece = -1
-                    if piece is None or self.merging and not self.splits_at(last[start], piece):
-                        continue
-                    total = score[start] + (self.score[piece] if piece >= 0 else self.unknown_score)
-                    if best is None or total > best[0]:
-                        best = total, start, piece
-                    if self.merging:
-                        break
-                score.append(best[0])
-                back.append(best[1])
-                last.append(best[2])
+            del node[shared + 1:], score[shared + 1:], last[shared + 1:], back[shared + 1:]
+            at = node[-1]
+            for end, letter in enumerate(word[shared:], shared + 1):
+                while at and letter not in steps[at]:
+                    at = fail[at]
+                at = steps[at].get(letter, 0)
+                if self.merging:  # one way only, so it needs no score
+                    for length, piece in ending[at]:
+                        if pairs[last[end - length] * size + piece]:
+                            break
+                    else:
+                        length, piece = 1, -1
+                else:
+                    ways = [(score[end - length] + scores[piece], -length, piece) for length, piece in ending[at]]
+                    if letter not in self.id:
+                        ways.append((score[-1] + self.unknown_score, -1, -1))
+                    total, length, piece = max(ways)
+                    length = -length
+                    score.append(total)
+                node.append(at)
+                last.append(piece)
+                back.append(length)
             path, end = [], len(word)
             while end:
                 if last[end] >= 0:
-                    path.append((last[end],))
+                    path.append(last[end])
+                elif self.byte:
+                    path += [self.byte[b] for b in reversed(word[end - 1].encode())]
                 else:
-                    path.append([self.byte[b] for b in word[end - 1].encode()] if self.byte else (self.unknown,))
-                end = back[end]
-            self.known[word] = np.fromiter(chain.from_iterable(reversed(path)), "int32").tobytes()
+                    path.append(self.unknown)
+                end -= back[end]
+            path.reverse()
+            self.known[word] = array("i", path).tobytes()
             before = word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.known) > MEMORY:
-            self.known.clear()
-        self.learn(set().union(*words).difference(self.known))
+            self.before, self.known = self.known, {}
+        new = set().union(*words) - self.known.keys()
+        again = new & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        self.learn(new - again)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "int32") for w in words]
 
     def decode(self, ids: np.ndarray) -> str:
