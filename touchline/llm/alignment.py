@@ -41,9 +41,9 @@ RANGE = 1 << 16
 #: Neighbouring fragments that a task joins.
 JOINED = 16
 #: Distinct words that a worker remembers; those of the time before are kept until as many new ones are known.
-MEMORY = 200_000
+MEMORY = 40_000
 #: Bytes of new words that are encoded together.
-TOGETHER = 1_000_000
+TOGETHER = 100_000
 #: Pairs of ids whose counts every task gets.  All others are joined by shuffle.
 FREQUENT = 500_000
 
