@@ -60,6 +60,17 @@ def goals_with_scorers(goals: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def goals_with_names(goals: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Every goal with the names of its teams, scorer and assister; a name is null where no record exists."""
+    named = goals
+    for column, key, records, name, label in (
+        ("homeid", "team_id", teams, "name", "home_team"), ("awayid", "team_id", teams, "name", "away_team"),
+        ("player_id", "player_id", players, "known_as", "scorer"), ("assist_player_id", "player_id", players, "known_as", "assister"),
+    ):
+        named = named.join(records.select(F.col(key).alias(column), F.col(name).alias(label)), column, "left")
+    return named.select("goal_id", "match_id", "date_unix", "home_team", "away_team", "scorer", "assister")
+
+
 def credited_goals(goals: DataFrame) -> DataFrame:
     """Goals that credit a scorer: everything but own goals."""
     return goals.where(~is_own_goal("extra"))

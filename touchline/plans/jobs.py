@@ -9,6 +9,7 @@ checkpoint location and return what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ from touchline.streaming.totals import stream_daily_totals
 from touchline.sources.sinks import read_csv, read_json_lines, write_csv, write_json_lines
 
 
+logger = logging.getLogger(__name__)
+
+
 class Landed:
     """The landed tables under ``data_dir`` and the star tables built from them.
 
@@ -97,6 +101,21 @@ def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landed(spark, data_dir).time
 
 
+def files_to_named_goals(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
+    """Load landed JSON files of matches, teams and players (see :func:`loads.load_files`)
+    into a new star schema and list every goal with its teams and players named.
+
+    Records that can't be read are logged by file and stay in the run's ``staging/rejects``.
+    """
+    root = new_run_dir(spark, "landed-files")
+    layout = loads.StarLayout(f"{root}/star")
+    rejects = loads.load_files(spark, landing, layout, f"{root}/staging")
+    for table, n in rejects.groupBy("table").count().collect():
+        logger.warning("%d unreadable records of %s are listed in %s/staging/rejects", n, table, root)
+    goals, teams, players = (spark.read.parquet(layout.path(t)) for t in ("goals", "teams", "players"))
+    return scouting_ops.goals_with_names(goals, teams, players)
+
+
 def team_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store ``teams``; return the stored table."""
     layout = loads.StarLayout(new_run_dir(spark, "teams"))

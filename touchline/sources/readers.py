@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from touchline import schemas
 
@@ -77,3 +77,37 @@ def scan_id_list(spark: SparkSession, path: str, column: str) -> DataFrame:
         {"type": "struct", "fields": [{"name": column, "type": "long", "nullable": True, "metadata": {}}]}
     )
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def scan_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records of JSON files in any of the usual layouts, which may be mixed: columns of ``schema``, ``file`` and ``unreadable``.
+
+    A file holds objects or arrays on single lines, or one object or array on
+    several.  A document on several lines neither starts nor ends with a
+    complete line, so the first and last line tell which it is; only its lines
+    are brought together.  What doesn't parse, or doesn't fit ``schema``, is not
+    dropped: its text stands in ``unreadable``, which is null for all other rows.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place")).where(F.col("value").rlike(r"\S"))
+
+    def complete(text) -> Column:
+        # In brackets, text after the first value is an error; the parser would skip it otherwise.
+        parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+        return F.when(F.ltrim(text).rlike(r"^[\[{]") & (F.size(parsed) == 1), parsed[0])
+
+    edges = lines.groupBy("file").agg(F.min_by("value", "place").alias("first"), F.max_by("value", "place").alias("last"))
+    documents = edges.where(complete(F.col("first")).isNull() & complete(F.col("last")).isNull()).select("file")
+    together = lines.join(documents, "file", "left_semi").groupBy("file").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("lines"))
+    text = F.array_join("lines.value", "\n")
+    by_line = complete(text).isNull() & F.forall("lines.value", lambda v: F.ltrim(v).rlike(r"^[\[{]"))
+    documents_text = together.select("file", F.explode(F.when(by_line, F.col("lines.value")).otherwise(F.array(text))).alias("value"))
+    texts = lines.join(documents, "file", "left_anti").select("file", "value").unionByName(documents_text)
+
+    value = complete(F.col("value"))
+    members = F.transform(F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value)), lambda v: F.to_json(v))
+    records = texts.select("file", value.isNotNull().alias("good"), F.explode(F.when(value.isNotNull(), members).otherwise(F.array("value"))).alias("text"))
+    with_text = StructType([*schema.fields, StructField("_unreadable", StringType())])
+    record = F.when(F.col("good"), F.from_json("text", with_text, {"columnNameOfCorruptRecord": "_unreadable"}))
+    parsed = records.select("file", "text", record.alias("r"))
+    return parsed.select(*(F.col("r")[f.name].alias(f.name) for f in schema.fields), "file", F.when(F.col("r").isNull(), F.col("text")).otherwise(F.col("r._unreadable")).alias("unreadable"))
