@@ -34,24 +34,37 @@ TIE_BREAK = [
 ]
 
 
-def _tie_break():
-    listed = [F.size(F.coalesce(F.col(c), F.array())).desc() for c in ("team_a_goal_details", "team_b_goal_details")]
-    return [F.col(c).desc_nulls_last() for c in TIE_BREAK] + listed
+def _tie_break(match_docs: DataFrame):
+    there = set(match_docs.columns)
+    listed = [F.size(F.coalesce(F.col(c), F.array())).desc() for c in ("team_a_goal_details", "team_b_goal_details") if c in there]
+    return [F.col(c).desc_nulls_last() for c in TIE_BREAK if c in there] + listed
 
 
-def current_deliveries(match_docs: DataFrame) -> DataFrame:
-    """One row per match id: the latest delivery, ties to the most goals."""
+def current_deliveries(match_docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per match id: the latest delivery, ties to the most goals.
+
+    With ``columns`` only these, the id and the two columns that decide are read
+    and shuffled.  Deliveries that are still tied go by the columns at hand, so
+    reports on different columns may choose different ones of them.
+    """
+    if columns is not None:
+        match_docs = match_docs.select(*dict.fromkeys(["id", "landed_at", "totalGoalCount", *columns]))
     return top_per_key(
         match_docs,
         "id",
-        [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break()],
+        [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break(match_docs)],
     )
 
 
 def first_deliveries(match_docs: DataFrame) -> DataFrame:
-    """One row per match id: the earliest delivery, ties to the most goals."""
+    """One row per match id: the earliest delivery, ties to the most goals.
+
+    Deliveries with a ``content_hash`` that are still tied go by it, so that
+    the choice can be repeated from the hash alone.
+    """
+    ties = [F.desc("content_hash")] if "content_hash" in match_docs.columns else _tie_break(match_docs)
     return top_per_key(
         match_docs,
         "id",
-        [F.col("landed_at").asc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break()],
+        [F.col("landed_at").asc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *ties],
     )
