@@ -2,6 +2,7 @@ import os
 import sys
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,30 @@ def data_dir(name: str) -> str:
     return str(DATA_ROOT / name)
 
 
+@pytest.fixture(scope="session")
+def settled_dir(tmp_path_factory):
+    """Folders of the landed tables without match documents that are tied but differ.
+
+    Which of them counts is left open, and reports on different columns may choose differently.
+    """
+    made = {}
+
+    def settled(name: str) -> str:
+        if name not in made:
+            folder = tmp_path_factory.mktemp(f"settled-{name}")
+            for table in (DATA_ROOT / name).glob("*.parquet"):
+                if table.name != "match_docs.parquet":
+                    (folder / table.name).symlink_to(table)
+            duckdb.sql(f"""
+                COPY (SELECT d.* FROM '{DATA_ROOT}/{name}/match_docs.parquet' d
+                      QUALIFY dense_rank() OVER (PARTITION BY id, landed_at, totalGoalCount ORDER BY CAST(d AS VARCHAR)) = 1)
+                TO '{folder}/match_docs.parquet' (FORMAT parquet)""")
+            made[name] = str(folder)
+        return made[name]
+
+    return settled
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

@@ -7,7 +7,7 @@ from touchline.plans import jobs
 from touchline.plans.oracle import oracle_queries
 
 from tests.compare import assert_same_rows
-from tests.conftest import DATA_ROOT, data_dir
+from tests.conftest import DATA_ROOT
 
 SQL = oracle_queries()
 #: Jobs that write partitioned tables run on the smallest scale.
@@ -23,9 +23,9 @@ def _cases():
 
 
 @pytest.mark.parametrize("name,scale", sorted(set(_cases())))
-def test_job_matches_sql(spark, name, scale):
+def test_job_matches_sql(spark, settled_dir, name, scale):
     if not (DATA_ROOT / scale).exists():
         pytest.skip(f"no {scale} tables")
     job = getattr(jobs, name)
-    df = job(spark, data_dir(scale))
-    assert_same_rows(df, data_dir(scale), SQL[name])
+    folder = settled_dir(scale)
+    assert_same_rows(job(spark, folder), folder, SQL[name])

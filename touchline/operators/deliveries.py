@@ -36,7 +36,8 @@ TIE_BREAK = [
 
 def _tie_break(match_docs: DataFrame):
     there = set(match_docs.columns)
-    listed = [F.size(F.coalesce(F.col(c), F.array())).desc() for c in ("team_a_goal_details", "team_b_goal_details") if c in there]
+    lists = [c for c in ("team_a_goal_details", "team_b_goal_details") if c in there]
+    listed = [F.size(F.coalesce(F.col(c), F.array())).desc() for c in lists] + ([F.xxhash64(*lists).desc()] if lists else [])
     return [F.col(c).desc_nulls_last() for c in TIE_BREAK if c in there] + listed
 
 

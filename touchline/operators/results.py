@@ -31,6 +31,8 @@ def _points(goals_for: Column, goals_against: Column) -> Column:
 
 def team_match_rows(matches: DataFrame) -> DataFrame:
     """One row per (match, side): the team's view of the result."""
+    with_xg = "team_a_xg" in matches.columns
+
     def side(name, team, opponent, gf, ga, xf, xa):
         return F.struct(
             F.col(team).alias("team_id"),
@@ -38,8 +40,7 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
             F.lit(name).alias("side"),
             F.col(gf).alias("goals_for"),
             F.col(ga).alias("goals_against"),
-            F.col(xf).alias("xg_for"),
-            F.col(xa).alias("xg_against"),
+            *([F.col(xf).alias("xg_for"), F.col(xa).alias("xg_against")] if with_xg else []),
         )
 
     sides = F.array(

@@ -76,6 +76,47 @@ def credited_goals(goals: DataFrame) -> DataFrame:
     return goals.where(~is_own_goal("extra"))
 
 
+def points_won_by_scorers(deliveries: DataFrame, players: DataFrame) -> DataFrame:
+    """``player_id, known_as, goals, points_won``: what each scorer's goals were worth in completed matches.
+
+    A player's goals win a side the points that it would not have without them:
+    3 for a win, 1 for a draw.  Own goals credit nobody but stay in the score.
+    Everything is decided inside the match row, so only one row for each scorer of a match is shuffled.
+    """
+    home, away = (F.coalesce(c, F.array().cast("array<struct<player_id:bigint,extra:string>>")) for c in ("home", "away"))
+
+    def points(own: Column, other: Column) -> Column:
+        return F.when(own > other, 3).when(own == other, 1).otherwise(0)
+
+    def side(own: Column, other: Column) -> Column:
+        credited = F.filter(own, lambda g: ~is_own_goal(g["extra"]) & g["player_id"].isNotNull())
+        scorers = F.transform(credited, lambda g: g["player_id"])
+
+        def won(player: Column) -> Column:
+            goals = F.size(F.filter(scorers, lambda p: p == player))
+            return F.struct(player.alias("player_id"), goals.alias("goals"), (points(F.size(own), F.size(other)) - points(F.size(own) - goals, F.size(other))).alias("points"))
+
+        return F.transform(F.array_distinct(scorers), won)
+
+    fields = "array<struct<player_id:bigint,extra:string>>"
+    lists = [F.transform(c, lambda g: F.struct(g["player_id"].alias("player_id"), g["extra"].alias("extra"))).cast(fields).alias(n)
+             for c, n in (("team_a_goal_details", "home"), ("team_b_goal_details", "away"))]
+    scored = deliveries.where(F.col("status") == "complete").select(*lists).select(F.inline(F.concat(side(home, away), side(away, home))))
+    totals = scored.groupBy("player_id").agg(F.sum("goals").alias("goals"), F.sum("points").alias("points_won"))
+    return totals.join(players.select("player_id", "known_as"), "player_id", "left").select("player_id", "known_as", "goals", "points_won")
+
+
+def season_scorer_leaders(goals: DataFrame, players: DataFrame, k: int = 5) -> DataFrame:
+    """``competition_id, rank, name, goals_scored``: the ``k`` names with most goals in every competition season.
+
+    Counts as :func:`top_scorers` does, but within the season.  Every task keeps only its ``k`` best names of a season before they are shuffled.
+    """
+    per_player = goals.where(F.col("player_id").isNotNull()).groupBy("competition_id", "player_id").agg(F.count(F.lit(1)).alias("goals"))
+    per_name = per_player.join(players.select("player_id", "known_as"), "player_id").groupBy("competition_id", F.col("known_as").alias("name")).agg(F.sum("goals").alias("goals_scored"))
+    order = Window.partitionBy("competition_id").orderBy(F.desc("goals_scored"), F.col("name").asc_nulls_last())
+    return per_name.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select("competition_id", "rank", "name", "goals_scored")
+
+
 def _has_assist(col: Column) -> Column:
     return col.isNotNull() & (col != -1)
 

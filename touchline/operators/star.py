@@ -32,27 +32,20 @@ from touchline.schemas import (
 MAX_GOALS_PER_MATCH = 999
 
 
+#: Columns of ``matches`` by the field of a match document that they come from.
+MATCH_FIELDS = {"id": "match_id", "homeID": "homeid", "homeGoalCount": "homegoalcount", "awayID": "awayid",
+                "awayGoalCount": "awaygoalcount", "totalGoalCount": "totalgoalcount"}
+
+
 def matches_dim(deliveries: DataFrame) -> DataFrame:
-    """The ``matches`` table: one row per delivery, every status kept."""
-    return deliveries.select(
-        F.col("id").alias("match_id"),
-        F.col("homeID").alias("homeid"),
-        "home_name",
-        F.col("homeGoalCount").alias("homegoalcount"),
-        F.col("awayID").alias("awayid"),
-        "away_name",
-        F.col("awayGoalCount").alias("awaygoalcount"),
-        "competition_id",
-        "date_unix",
-        F.col("totalGoalCount").alias("totalgoalcount"),
-        "stadium_location",
-        "stadium_name",
-        "attendance",
-        "team_a_xg",
-        "team_b_xg",
-        "status",
-        match_date("date_unix").alias("match_date"),
-    ).select(*MATCHES_COLUMNS)
+    """The ``matches`` table: one row per delivery, every status kept.
+
+    Reports that read only some fields get only the columns made from them.
+    """
+    named = deliveries.withColumnsRenamed(MATCH_FIELDS)
+    if "date_unix" in named.columns:
+        named = named.withColumn("match_date", match_date("date_unix"))
+    return named.select(*(c for c in MATCHES_COLUMNS if c in named.columns))
 
 
 def _tag_side(goals: Column, side: str, side_rank: int) -> Column:

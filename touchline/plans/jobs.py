@@ -20,15 +20,17 @@ from touchline.operators import leagues as league_ops
 from touchline.operators import models as model_ops
 from touchline.operators import quality as quality_ops
 from touchline.operators import ratings as rating_ops
+from touchline.operators import requests as request_ops
 from touchline.operators import results as result_ops
 from touchline.operators import scouting as scouting_ops
 from touchline.operators import star
+from touchline.operators import strength as strength_ops
 from touchline.operators.deliveries import current_deliveries
 from touchline.plans import loads, merge
 from touchline.plans.workspace import new_run_dir
 from touchline.schemas import FEED_RECORD, MATCHES_COLUMNS, SEASON_ROW
 from touchline.sources import feeds
-from touchline.sources.readers import read_table, table_path
+from touchline.sources.readers import read_table, scan_id_list, table_path
 from touchline.streaming.ingest import IngestLayout, ingest_matches
 from touchline.streaming.replace import replace_days
 from touchline.streaming.standings import stream_standings
@@ -39,6 +41,11 @@ from touchline.sources.sinks import read_csv, read_json_lines, write_csv, write_
 logger = logging.getLogger(__name__)
 
 
+GOAL_LISTS = ("team_a_goal_details", "team_b_goal_details")
+#: What most reports on results need of a match document.
+RESULT = ("competition_id", "homeID", "awayID", "homeGoalCount", "awayGoalCount", "date_unix", "status")
+
+
 class Landed:
     """The landed tables under ``data_dir`` and the star tables built from them.
 
@@ -56,17 +63,29 @@ class Landed:
     def current(self) -> DataFrame:
         return current_deliveries(self.table("match_docs"))
 
+    def reading(self, *columns: str) -> DataFrame:
+        """The current deliveries with no other columns than these and those that every delivery needs."""
+        return current_deliveries(self.table("match_docs"), list(columns))
+
     @property
     def matches(self) -> DataFrame:
         return star.matches_dim(self.current)
 
+    def matches_with(self, *columns: str) -> DataFrame:
+        """``matches`` with no other columns than those made from these columns of the match documents."""
+        return star.matches_dim(self.reading(*columns))
+
+    @property
+    def results(self) -> DataFrame:
+        return self.matches_with(*RESULT)
+
     @property
     def goals(self) -> DataFrame:
-        return star.goals_fact(self.current)
+        return star.goals_fact(self.reading("competition_id", "homeID", "awayID", "date_unix", *GOAL_LISTS))
 
     @property
     def time(self) -> DataFrame:
-        return star.time_dim(self.current)
+        return star.time_dim(self.reading("date_unix"))
 
     @property
     def players(self) -> DataFrame:
@@ -190,6 +209,11 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_rejects(Landed(spark, data_dir).table("feed_pages"))
 
 
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that each endpoint delivers, and since when."""
+    return feeds.field_profile(Landed(spark, data_dir).table("feed_pages"))
+
+
 def league_season_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the league list into seasons and export it as CSV."""
     out = f"{new_run_dir(spark, 'league-seasons')}/seasons_csv"
@@ -220,83 +244,111 @@ def day_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def competition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league-list season: matches, completed matches and average goals."""
     landed = Landed(spark, data_dir)
-    return league_ops.competition_summary(landed.table("league_list"), landed.matches)
+    return league_ops.competition_summary(landed.table("league_list"), landed.matches_with("competition_id", "status"))
 
 
 # -- match reports -----------------------------------------------------------
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams, score, stadium and UTC kickoff of every match with a kickoff."""
-    return result_ops.match_details(Landed(spark, data_dir).matches).drop("date_unix")
+    return result_ops.match_details(Landed(spark, data_dir).matches_with("home_name", "homeGoalCount", "awayGoalCount", "away_name", "stadium_name", "date_unix")).drop("date_unix")
 
 
 def list_matches(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` matches by kickoff."""
-    return result_ops.list_matches(result_ops.match_details(Landed(spark, data_dir).matches), n)
+    return result_ops.list_matches(result_ops.match_details(Landed(spark, data_dir).matches_with("home_name", "homeGoalCount", "awayGoalCount", "away_name", "stadium_name", "date_unix")), n)
 
 
 def high_scoring_matches(spark: SparkSession, data_dir: str, min_goals: int = 3) -> DataFrame:
     """Matches with at least ``min_goals`` goals."""
-    return result_ops.high_scoring_matches(Landed(spark, data_dir).matches, min_goals)
+    return result_ops.high_scoring_matches(Landed(spark, data_dir).matches_with("home_name", "away_name", "homeGoalCount", "awayGoalCount"), min_goals)
 
 
 def matches_on_day(spark: SparkSession, data_dir: str, day: _dt.date | str = "2023-03-04") -> DataFrame:
     """Matches kicking off on one UTC day."""
-    return result_ops.matches_on(Landed(spark, data_dir).matches, day)
+    return result_ops.matches_on(Landed(spark, data_dir).matches_with("date_unix", "home_name", "away_name", "status"), day)
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.home_advantage(Landed(spark, data_dir).matches)
+    return result_ops.home_advantage(Landed(spark, data_dir).results)
 
 
 def team_form_last5(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.team_form(Landed(spark, data_dir).matches, 5)
+    return result_ops.team_form(Landed(spark, data_dir).results, 5)
 
 
 def cumulative_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.cumulative_points(Landed(spark, data_dir).matches)
+    return result_ops.cumulative_points(Landed(spark, data_dir).results)
 
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
-    return result_ops.team_performance(landed.matches, landed.teams)
+    return result_ops.team_performance(landed.matches_with(*RESULT, "team_a_xg", "team_b_xg"), landed.teams)
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.league_standings(Landed(spark, data_dir).matches)
+    return result_ops.league_standings(Landed(spark, data_dir).results)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.head_to_head(Landed(spark, data_dir).matches)
+    return result_ops.head_to_head(Landed(spark, data_dir).results)
 
 
 def clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.clean_sheets(Landed(spark, data_dir).matches)
+    return result_ops.clean_sheets(Landed(spark, data_dir).results)
 
 
 def xg_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.xg_performance(Landed(spark, data_dir).matches)
+    return result_ops.xg_performance(Landed(spark, data_dir).matches_with(*RESULT, "team_a_xg", "team_b_xg"))
 
 
 def stadium_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.stadium_attendance(Landed(spark, data_dir).matches)
+    return result_ops.stadium_attendance(Landed(spark, data_dir).matches_with("stadium_name", "attendance"))
 
 
 def biggest_wins(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return result_ops.biggest_wins(Landed(spark, data_dir).matches, k)
+    return result_ops.biggest_wins(Landed(spark, data_dir).matches_with("home_name", "away_name", "homeGoalCount", "awayGoalCount", "status"), k)
 
 
 def kickoff_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_ops.kickoff_slot_counts(Landed(spark, data_dir).matches)
+    return result_ops.kickoff_slot_counts(Landed(spark, data_dir).matches_with("date_unix"))
 
 
 def missing_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
-    return quality_ops.missing_teams(landed.matches, landed.table("team_docs"))
+    return quality_ops.missing_teams(landed.matches_with("homeID", "awayID"), landed.table("team_docs"))
 
 
 def match_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_ops.match_consistency_check(Landed(spark, data_dir).current)
+    return quality_ops.match_consistency_check(Landed(spark, data_dir).reading("homeGoalCount", "awayGoalCount", "date_unix", "status", *GOAL_LISTS))
+
+
+def daily_batch_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every daily batch as it stood at the morning deadline, and whether it passed.
+
+    The whole report is written first; with ``strict`` a day that did not pass then ends the run with :class:`loads.ChecksFailed`.
+    """
+    report = f"{new_run_dir(spark, 'batch-audit')}/report"
+    quality_ops.daily_batch_audit(Landed(spark, data_dir).table("match_docs")).write.parquet(report)
+    stored = spark.read.parquet(report)
+    if strict and not stored.where("not passed").isEmpty():
+        raise loads.ChecksFailed(f"daily batches failed; report at {report}")
+    return stored
+
+
+def fetch_plan(spark: SparkSession, data_dir: str, team_watchlist: str, player_watchlist: str, quota: int = request_ops.QUOTA) -> DataFrame:
+    """The next API requests: announced matches that never landed, and teams and players without a record.
+
+    The watch lists are CSV files with a header row (``teamID`` and ``player_id``).
+    """
+    landed = Landed(spark, data_dir)
+    matches = day_match_ids(spark, data_dir).where("not landed").select(F.col("match_id").alias("id"))
+    gaps = quality_ops.watchlist_gaps(
+        scan_id_list(spark, team_watchlist, "teamID"), scan_id_list(spark, player_watchlist, "player_id"),
+        landed.table("team_docs"), landed.table("player_docs"))
+    teams = gaps.where("entity = 'team'").select("id").unionByName(missing_teams(spark, data_dir).select(F.col("team_id").alias("id")))
+    players = gaps.where("entity = 'player'").select("id").unionByName(unknown_scorers(spark, data_dir).select(F.col("player_id").alias("id")))
+    return request_ops.fetch_plan(matches, teams, players, quota)
 
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,15 +362,15 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- goal reports ------------------------------------------------------------
 
 def goal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return goal_ops.goal_timeline(Landed(spark, data_dir).current)
+    return goal_ops.goal_timeline(Landed(spark, data_dir).reading(*GOAL_LISTS))
 
 
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return goal_ops.comeback_wins(Landed(spark, data_dir).current)
+    return goal_ops.comeback_wins(Landed(spark, data_dir).reading("homeID", "awayID", "status", *GOAL_LISTS))
 
 
 def first_goal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return goal_ops.first_goal_outcomes(Landed(spark, data_dir).current)
+    return goal_ops.first_goal_outcomes(Landed(spark, data_dir).reading("status", *GOAL_LISTS))
 
 
 def goal_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +412,16 @@ def goal_involvement(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     return scouting_ops.goal_involvement(landed.goals, landed.players, k)
 
 
+def points_won_by_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Landed(spark, data_dir)
+    return scouting_ops.points_won_by_scorers(landed.reading("status", *GOAL_LISTS), landed.players)
+
+
+def season_scorer_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    landed = Landed(spark, data_dir)
+    return scouting_ops.season_scorer_leaders(landed.goals, landed.players, k)
+
+
 def assist_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     landed = Landed(spark, data_dir)
     return scouting_ops.assist_leaders(landed.goals, landed.players, k)
@@ -470,19 +532,24 @@ def player_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of teams linked by chains of matches."""
-    return graph_ops.team_components(Landed(spark, data_dir).matches)
+    return graph_ops.team_components(Landed(spark, data_dir).matches_with("homeID", "awayID"))
+
+
+def team_attack_defence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack and defence strength of every team, adjusted for its opponents."""
+    return strength_ops.team_attack_defence(Landed(spark, data_dir).results)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo rating of every team after its last completed match."""
-    return rating_ops.elo_ratings(Landed(spark, data_dir).matches)
+    return rating_ops.elo_ratings(Landed(spark, data_dir).results)
 
 
 def attendance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated crowds for matches with unknown (and held-out) attendance."""
-    return model_ops.attendance_imputation(Landed(spark, data_dir).matches)
+    return model_ops.attendance_imputation(Landed(spark, data_dir).matches_with("attendance", "stadium_name", "homeID", "competition_id"))
 
 
 def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome probabilities for recent matches from pre-kickoff form."""
-    return model_ops.match_outcome_forecast(Landed(spark, data_dir).matches)
+    return model_ops.match_outcome_forecast(Landed(spark, data_dir).results)

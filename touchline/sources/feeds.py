@@ -18,8 +18,8 @@ _OBJECT = "map<string,variant>"
 
 
 def _parsed(feed_pages: DataFrame) -> DataFrame:
-    v = F.try_parse_json("body")
-    return feed_pages.withColumn("__v", v)
+    # Behind a generator the optimizer can't copy the parser into every expression that uses its result.
+    return feed_pages.withColumn("__v", F.explode(F.array(F.try_parse_json("body"))))
 
 
 def _classify(v: Column) -> dict[str, Column]:
@@ -56,24 +56,22 @@ def feed_rejects(feed_pages: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def _usable_records(feed_pages: DataFrame) -> DataFrame:
+    """One row per record of every usable fetch, the record as a variant and the pager as text."""
+    v = F.col("__v")
+    usable = _parsed(feed_pages).where(reject_reason(F.col("status_code"), F.col("body"), v).isNull())
+    records = F.coalesce(_classify(v)["data_array"], F.array(F.try_variant_get(v, "$.data", "variant")))
+    pager = F.to_json(F.try_variant_get(v, "$.pager", "variant")).alias("pager")
+    return usable.select("fetch_id", "endpoint", "request", "fetched_at", pager, F.posexplode(records).alias("record_index", "rec"))
+
+
 def unwrap_responses(feed_pages: DataFrame) -> DataFrame:
     """One row per record of every usable fetch, with its pager.
 
     ``record_index`` is the array position (0 for an object ``data``);
     ``record`` and ``pager`` are JSON text.
     """
-    parsed = _parsed(feed_pages)
-    v = F.col("__v")
-    c = _classify(v)
-    usable = parsed.where(
-        reject_reason(F.col("status_code"), F.col("body"), v).isNull()
-    )
-    records = F.coalesce(c["data_array"], F.array(F.try_variant_get(v, "$.data", "variant")))
-    return usable.select(
-        "fetch_id", "endpoint", "request", "fetched_at",
-        F.to_json(F.try_variant_get(v, "$.pager", "variant")).alias("pager"),
-        F.posexplode(records).alias("record_index", "rec"),
-    ).select(
+    return _usable_records(feed_pages).select(
         "fetch_id", "endpoint", "request", "fetched_at",
         F.col("record_index").cast("int").alias("record_index"),
         F.to_json("rec").alias("record"),
@@ -81,6 +79,24 @@ def unwrap_responses(feed_pages: DataFrame) -> DataFrame:
     )
 
 
+def field_profile(feed_pages: DataFrame) -> DataFrame:
+    """``endpoint, field, json_type, records, first_seen, last_seen``: the fields that each endpoint delivers.
+
+    Counts the records of usable fetches that hold a field with a type, and
+    when the first and last of them were fetched.  Only top-level members
+    count; records that are no objects have none.
+    """
+    members = _usable_records(feed_pages).select("endpoint", "fetched_at", F.explode(F.try_variant_get("rec", "$", _OBJECT)).alias("field", "value"))
+    # A missing member is absent from the map; a JSON null is there with the type VOID, or as a null value.
+    kind = F.regexp_extract(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "^[A-Z]+", 0)
+    named = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+    json_type = F.lit("number")
+    for spark_name, name in named.items():
+        json_type = F.when(kind == spark_name, F.lit(name)).otherwise(json_type)
+    return members.select("endpoint", "field", json_type.alias("json_type"), "fetched_at").groupBy("endpoint", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+
+
 def records_of(unwrapped: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
     """Records of one endpoint parsed to ``schema`` (column ``r``)."""
     return unwrapped.where(F.col("endpoint") == endpoint).withColumn(
