@@ -61,8 +61,8 @@ def _usable_records(feed_pages: DataFrame) -> DataFrame:
     v = F.col("__v")
     usable = _parsed(feed_pages).where(reject_reason(F.col("status_code"), F.col("body"), v).isNull())
     records = F.coalesce(_classify(v)["data_array"], F.array(F.try_variant_get(v, "$.data", "variant")))
-    pager = F.to_json(F.try_variant_get(v, "$.pager", "variant")).alias("pager")
-    return usable.select("fetch_id", "endpoint", "request", "fetched_at", pager, F.posexplode(records).alias("record_index", "rec"))
+    with_pager = usable.withColumn("pager", F.to_json(F.try_variant_get(v, "$.pager", "variant")))
+    return with_pager.select("fetch_id", "endpoint", "request", "fetched_at", "pager", F.posexplode(records).alias("record_index", "rec"))
 
 
 def unwrap_responses(feed_pages: DataFrame) -> DataFrame:

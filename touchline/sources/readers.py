@@ -105,8 +105,10 @@ def scan_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     texts = lines.join(documents, "file", "left_anti").select("file", "value").unionByName(documents_text)
 
     value = complete(F.col("value"))
-    members = F.transform(F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value)), lambda v: F.to_json(v))
-    records = texts.select("file", value.isNotNull().alias("good"), F.explode(F.when(value.isNotNull(), members).otherwise(F.array("value"))).alias("text"))
+    members = F.transform(F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value)), lambda v: F.struct(F.to_json(v).alias("text"), F.lit(True).alias("good")))
+    rejected = F.array(F.struct(F.col("value").alias("text"), F.lit(False).alias("good")))
+    # All in the generator: an expression beside it would parse the whole document again for each of its records.
+    records = texts.select("file", F.explode(F.when(value.isNotNull(), members).otherwise(rejected)).alias("m")).select("file", "m.*")
     with_text = StructType([*schema.fields, StructField("_unreadable", StringType())])
     record = F.when(F.col("good"), F.from_json("text", with_text, {"columnNameOfCorruptRecord": "_unreadable"}))
     parsed = records.select("file", "text", record.alias("r"))
