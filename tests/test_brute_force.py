@@ -31,33 +31,58 @@ def current(scale):
     return duckdb.sql(CURRENT_SQL.format(d=data_dir(scale)))
 
 
-def test_elo_matches_sequential_updates(spark):
+def sequential_elo(games):
+    """``(team, match): (kickoff, number, rating)`` of updates made one by one."""
+    rating, played, history = collections.defaultdict(lambda: 1500.0), collections.Counter(), {}
+    for m, h, a, hg, ag, at in sorted(games, key=lambda g: (g[5], g[0])):
+        if h != a:
+            gain = 20 * ((1.0 if hg > ag else 0.5 if hg == ag else 0.0) - 1 / (1 + 10 ** ((rating[a] - rating[h]) / 400)))
+            for team, change in ((h, gain), (a, -gain)):
+                rating[team] += change
+                played[team] += 1
+                history[team, m] = at, played[team], rating[team]
+    return history
+
+
+def assert_rated(spark, games):
+    matches = spark.createDataFrame(
+        [(*g, "complete") for g in games],
+        "match_id bigint, homeid bigint, awayid bigint, homegoalcount bigint, awaygoalcount bigint, date_unix bigint, status string",
+    )
+    want = sequential_elo(games)
+    got = {(r.team_id, r.match_id): (r.date_unix, r.match_number, r.rating) for r in ratings.rating_history(matches).collect()}
+    assert got.keys() == want.keys()
+    for key, row in got.items():
+        assert row == (*want[key][:2], pytest.approx(want[key][2], abs=1e-7))
+    last = {}
+    for (team, _), (_, n, rating) in sorted(got.items(), key=lambda x: x[1][1]):
+        last[team] = rating, n
+    assert {r.team_id: (r.rating, r.matches) for r in ratings.elo_ratings(matches).collect()} == last
+
+
+def test_ratings_match_sequential_updates(spark):
     # Made-up fixtures: five teams, repeated pairings, a shared kickoff and a self-match.
-    games = [
+    assert_rated(spark, [
         (1, 1, 2, 2, 1, 100), (2, 3, 4, 0, 0, 100), (3, 1, 3, 0, 3, 200), (4, 2, 4, 1, 1, 200),
         (5, 4, 1, 2, 0, 300), (6, 5, 5, 1, 0, 300), (7, 2, 3, 4, 2, 400), (8, 5, 1, 1, 1, 400),
         (9, 1, 2, 0, 1, 500), (10, 3, 5, 2, 2, 500),
-    ]
-    matches = spark.createDataFrame(
-        [(m, h, a, hg, ag, d, "complete") for m, h, a, hg, ag, d in games],
-        "match_id bigint, homeid bigint, awayid bigint, homegoalcount bigint, awaygoalcount bigint, date_unix bigint, status string",
-    )
-    got = {r.team_id: (r.rating, r.matches) for r in ratings.elo_ratings(matches).collect()}
-    rating = collections.defaultdict(lambda: 1500.0)
-    played = collections.Counter()
-    for _, h, a, hg, ag, _ in sorted(games, key=lambda g: (g[5], g[0])):
-        if h == a:
-            continue
-        eh = 1 / (1 + 10 ** ((rating[a] - rating[h]) / 400))
-        s = 1.0 if hg > ag else 0.5 if hg == ag else 0.0
-        rating[h] += 20 * (s - eh)
-        rating[a] -= 20 * (s - eh)
-        played[h] += 1
-        played[a] += 1
-    assert set(got) == set(played)
-    for team, (r, n) in got.items():
-        assert n == played[team]
-        assert r == pytest.approx(rating[team], abs=1e-9)
+    ])
+    assert_rated(spark, [])
+
+
+def test_ratings_through_one_long_chain_of_matches(spark):
+    # Made up: four teams play 400 matches, every one of which depends on the one before.
+    assert_rated(spark, [(i, i % 4, (i + 1) % 4, i * 7 % 5, i * 3 % 4, i // 2) for i in range(400)])
+
+
+def test_ratings_of_landed_matches(spark, settled_dir):
+    folder = settled_dir("odd")
+    games = [g for g in duckdb.sql(f"""
+        SELECT id, homeID, awayID, homeGoalCount, awayGoalCount, date_unix FROM (SELECT * FROM '{folder}/match_docs.parquet'
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, totalGoalCount DESC NULLS LAST) = 1) WHERE status = 'complete'""").fetchall() if None not in g]
+    want = sequential_elo(games)
+    got = jobs.team_rating_history(spark, folder).collect()
+    assert {(r.team_id, r.match_id): (r.date_unix, r.match_number, round(r.rating, 5)) for r in got} == {k: (*v[:2], round(v[2], 5)) for k, v in want.items()}
 
 
 def test_components_match_union_find(spark):

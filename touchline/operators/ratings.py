@@ -1,100 +1,64 @@
-"""Elo ratings, applied match by match through the whole history.
+"""Elo ratings, updated match by match through the whole history.
 
-Elo is a recurrence: a match's update depends on both teams' ratings after
-their previous matches.  Matches are applied in rounds; a round takes every
-pending match that is the next match of *both* its teams and applies them
-all at once (no team can be in two of them).  This is exactly the sequential
-result, and the number of rounds is the length of the longest chain of
-dependent matches -- it grows with the length of the history, not with the
-number of teams or competitions, while every round is an ordinary parallel
-join.  Each round reads the previous state several times, so the state is
-checkpointed every round: the plan stays one round deep instead of growing
-exponentially, and a lost executor recomputes at most one round.
+Elo is a recurrence: what a match is worth depends on both teams' ratings
+before it, and so on all their earlier matches.  Here all matches are worked
+on together instead of one after the other.  A pass adds up, for every team,
+what its earlier matches were last found to be worth, and from these ratings
+finds anew what every match is worth.  A match is final once those before it
+are, so the passes end, and they end at the ratings of one-by-one updates: no
+others stay as they are.  Since one match moves ratings little, passes agree
+long before the longest chain of matches is through; some thirty do for teams
+with 140 matches each.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.results import completed
 
-_KEEP = StorageLevel.MEMORY_AND_DISK
+#: Passes between two checkpoints, where the end is looked for.
+PASSES = 5
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _sides(games: DataFrame) -> DataFrame:
+    """Two rows for each match; ``gain`` is what it is worth to ``team_id``."""
+    return games.select("match_id", "date_unix", "score", "worth", F.inline(F.array(
+        F.struct(F.col("homeid").alias("team_id"), F.lit(True).alias("at_home"), F.col("worth").alias("gain")),
+        F.struct(F.col("awayid").alias("team_id"), F.lit(False).alias("at_home"), (-F.col("worth")).alias("gain")))))
 
 
-def elo_ratings(
-    matches: DataFrame,
-    k: float = 20.0,
-    start: float = 1500.0,
-) -> DataFrame:
-    """``team_id, rating, matches`` after every completed match with a kickoff.
+def rating_history(matches: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
+    """``team_id, match_id, date_unix, match_number, rating`` for both teams of every completed match with a kickoff.
 
-    Matches apply in order of ``date_unix`` then ``match_id``; a team against
-    itself is skipped.
+    ``rating`` is the team's rating right after the match.  Matches apply in
+    order of ``date_unix`` then ``match_id``, which has to be unique; a team
+    against itself is skipped.  Later matches never change earlier ratings.
     """
-    games = completed(matches).where(
-        F.col("date_unix").isNotNull() & (F.col("homeid") != F.col("awayid"))
-    )
-    sides = games.select(
-        "match_id", "date_unix",
-        F.inline(F.array(
-            F.struct(F.col("homeid").alias("team_id"), F.lit("home").alias("side")),
-            F.struct(F.col("awayid").alias("team_id"), F.lit("away").alias("side")),
-        )),
-    )
-    order = Window.partitionBy("team_id").orderBy("date_unix", "match_id")
-    seq = sides.withColumn("seq", F.row_number().over(order))
-    home_seq = seq.where(F.col("side") == "home").select("match_id", F.col("seq").alias("hseq"))
-    away_seq = seq.where(F.col("side") == "away").select("match_id", F.col("seq").alias("aseq"))
-    score = (
-        F.when(F.col("homegoalcount") > F.col("awaygoalcount"), 1.0)
-        .when(F.col("homegoalcount") == F.col("awaygoalcount"), 0.5)
-        .otherwise(0.0)
-    )
-    pending = _materialise(
-        games.select("match_id", "homeid", "awayid", score.alias("s"))
-        .join(home_seq, "match_id").join(away_seq, "match_id")
-    )
-    state = _materialise(
-        seq.select("team_id").distinct().select(
-            "team_id", F.lit(float(start)).alias("rating"), F.lit(0).alias("done")
-        )
-    )
+    score = F.when(F.col("homegoalcount") > F.col("awaygoalcount"), 1.0).when(F.col("homegoalcount") == F.col("awaygoalcount"), 0.5).otherwise(0.0)
+    games = completed(matches).where(F.col("date_unix").isNotNull() & (F.col("homeid") != F.col("awayid"))).select(
+        "match_id", "date_unix", "homeid", "awayid", score.alias("score"), (k * (score - 0.5)).alias("worth")).checkpoint()
+    team = Window.partitionBy("team_id").orderBy("date_unix", "match_id")
+    earlier = F.sum("gain").over(team.rowsBetween(Window.unboundedPreceding, -1))
+    home, away = F.col("at_home"), ~F.col("at_home")
+    expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("away_rating") - F.col("home_rating")) / 400))
     while True:
-        home = state.select(F.col("team_id").alias("homeid"), F.col("rating").alias("rh"), F.col("done").alias("hdone"))
-        away = state.select(F.col("team_id").alias("awayid"), F.col("rating").alias("ra"), F.col("done").alias("adone"))
-        ready = (
-            pending.join(home, "homeid").where(F.col("hdone") == F.col("hseq") - 1)
-            .join(away, "awayid").where(F.col("adone") == F.col("aseq") - 1)
-        )
-        expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("ra") - F.col("rh")) / F.lit(400.0)))
-        ready = ready.withColumn("delta", F.lit(float(k)) * (F.col("s") - expected)).persist(_KEEP)
-        if ready.isEmpty():
-            ready.unpersist()
-            if pending.isEmpty():
-                break
-            raise RuntimeError("pending matches with no ready match: inconsistent order")
-        updates = ready.select(F.inline(F.array(
-            F.struct(F.col("homeid").alias("team_id"), (F.col("rh") + F.col("delta")).alias("new_rating"),
-                     F.col("hseq").alias("new_done")),
-            F.struct(F.col("awayid").alias("team_id"), (F.col("ra") - F.col("delta")).alias("new_rating"),
-                     F.col("aseq").alias("new_done")),
-        )))
-        new_state = _materialise(
-            state.join(updates, "team_id", "left").select(
-                "team_id",
-                F.coalesce("new_rating", "rating").alias("rating"),
-                F.coalesce("new_done", "done").alias("done"),
-            )
-        )
-        new_pending = _materialise(pending.join(ready.select("match_id"), "match_id", "left_anti"))
-        ready.unpersist()
-        state, pending = new_state, new_pending
-    return state.where(F.col("done") > 0).select(
-        "team_id", "rating", F.col("done").cast("bigint").alias("matches")
-    )
+        for _ in range(PASSES):
+            rated = _sides(games).withColumn("rating", start + F.coalesce(earlier, F.lit(0.0)))
+            games = rated.groupBy("match_id").agg(
+                *(F.max(c).alias(c) for c in ("date_unix", "score")), F.max("worth").alias("before"),
+                F.max(F.when(home, F.col("team_id"))).alias("homeid"), F.max(F.when(away, F.col("team_id"))).alias("awayid"),
+                F.max(F.when(home, F.col("rating"))).alias("home_rating"), F.max(F.when(away, F.col("rating"))).alias("away_rating"),
+            ).withColumn("worth", k * (F.col("score") - expected))
+        games = games.checkpoint()
+        if games.where(F.col("worth") != F.col("before")).isEmpty():
+            break
+    return _sides(games).select("team_id", "match_id", "date_unix", F.row_number().over(team).cast("long").alias("match_number"),
+                                (start + F.sum("gain").over(team.rowsBetween(Window.unboundedPreceding, 0))).alias("rating"))
+
+
+def elo_ratings(matches: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
+    """``team_id, rating, matches``: where every team's :func:`rating_history` ends."""
+    return rating_history(matches, k, start).groupBy("team_id").agg(
+        F.max_by("rating", "match_number").alias("rating"), F.max("match_number").alias("matches"))

@@ -545,6 +545,11 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_ops.elo_ratings(Landed(spark, data_dir).results)
 
 
+def team_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo rating of each team after every match, for charts of strength over time."""
+    return rating_ops.rating_history(Landed(spark, data_dir).results)
+
+
 def attendance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated crowds for matches with unknown (and held-out) attendance."""
     return model_ops.attendance_imputation(Landed(spark, data_dir).matches_with("attendance", "stadium_name", "homeID", "competition_id"))
