@@ -151,6 +151,20 @@ def test_short_items_are_found_at_every_place(spark):
     assert {r["doc_id"]: r["item_ids"] for r in contained_items(docs, benchmark).collect()} == {i: [i] for i in items}
 
 
+def test_items_of_fewer_than_five_words(spark):
+    texts = ["Paris", None, "", "in Paris, France", "what is two", "Is two what", "one two three four", "paris?", "...", "zebra"]
+    rows = [(0, "They met in PARIS - France."), (1, "three four"), (2, None), (3, "what is"), (4, "two"), (5, ""), (6, "so what is two? is two what"),
+            (7, "parisfrance"), (8, "x " * 70_000 + "one two three four paris")]
+    words = lambda t: "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()
+    holds = lambda text, item: bool(item) and any(text[i : i + len(item)] == item for i in range(len(text)))
+    want = {d: found for d, text in rows if (found := [i for i, item in enumerate(texts) if holds(words(text), words(item))])}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    got = contained_items(docs, benchmark).collect()
+    assert {r["doc_id"]: r["item_ids"] for r in got} == want and len(want) == 3
+    assert {r["containment"] for r in got} == {1.0}
+
+
 def test_a_pass_holds_a_bounded_part_of_the_benchmark(spark, monkeypatch):
     texts, sizes = [" ".join(f"t{i}x{k}" for k in range(20)) for i in range(30)], []
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

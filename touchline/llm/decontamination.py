@@ -7,6 +7,7 @@ documents are cut into overlapping stretches of twice the class's greatest
 size, each of which contains any item that starts in its first half.  Item and stretch then
 share a good part of their shingles, and a few dozen MinHash values find them.
 Found pairs are verified by exact containment of the item's shingles, read as words.
+Items too short for a shingle are looked up as runs of words instead.
 """
 
 from __future__ import annotations
@@ -41,6 +42,13 @@ class Items:
         words = words_of(pa.array(texts, pa.string()))
         hashes, first = words.runs(SHINGLE)
         self.ids, self.shingles = ids, [shingles(words, words.first[i], words.first[i + 1]) for i in range(len(ids))]
+        self.short = {}
+        for size in range(1, SHINGLE):
+            item = np.flatnonzero(np.diff(words.first) == size)
+            if len(item):
+                own = words.spans(words.first[item], words.first[item] + size)
+                order = np.argsort(own, kind="stable")
+                self.short[size] = own[order], item[order], [spelled(words, words.first[i], words.first[i] + size) for i in item[order]]
         found: dict[int, list[tuple[np.ndarray, int]]] = {}
         for i, n in enumerate(np.diff(first)):
             if n:
@@ -57,12 +65,29 @@ class Items:
             self.classes[size] = values[order], item[order], likely
 
 
+def spelled(words: Words, start: int, end: int) -> list[bytes]:
+    return [words.data[a:b].tobytes() for a, b in zip(words.start[start:end], words.end[start:end], strict=True)]
+
+
 def shingles(words: Words, start: int, end: int) -> set[tuple[bytes, ...]]:
     """The shingles of the words ``start`` to ``end``, as words."""
-    own = [words.data[a:b].tobytes() for a, b in zip(words.start[start:end], words.end[start:end], strict=True)]
+    own = spelled(words, start, end)
     return set(zip(*(own[i:] for i in range(SHINGLE)), strict=False))
 
 
+def short_items(items: Items, words: Words) -> Iterator[tuple[int, int]]:
+    """Text and item wherever a text holds all words of an item of fewer than ``SHINGLE`` words in a row."""
+    for size, (own, item, spelling) in items.short.items():
+        hashes, first = words.runs(size)
+        low, high = np.searchsorted(own, hashes, "left"), np.searchsorted(own, hashes, "right")
+        at = np.flatnonzero(high > low)
+        text = np.searchsorted(first, at, "right") - 1
+        for i in np.unique(text * len(own) + low[at], return_index=True)[1]:  # once for each text
+            start = words.first[text[i]] + at[i] - first[text[i]]
+            held = spelled(words, start, start + size)
+            yield from ((int(text[i]), int(item[k])) for k in range(low[at[i]], high[at[i]]) if spelling[k] == held)
+
+
 def stretches(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of consecutive stretches of ``size`` shingles, none across texts, and the text of each."""
     counts = -(-np.diff(first) // size)
@@ -103,7 +128,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -
 
     An item is held if at least ``least`` of its distinct five-word shingles
     occur in a stretch of the document.  ``containment`` is the greatest share.  Case and
-    punctuation are ignored.  Items of fewer than five words, null ones included, have no shingle and are never found.
+    punctuation are ignored.  An item of one to four words is held if these occur in a row.  Items without
+    words, null ones included, are never found.
     """
     keyed = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     same = F.collect_list(F.struct("item_id")).getField("item_id")  # null ids stay
@@ -141,7 +167,7 @@ def _pass(docs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             for part in slices(batch, "text"):
                 words = words_of(part.column("text"))
                 hashes, first = words.runs(SHINGLE)
-                share: dict[tuple[int, int], float] = {}
+                share = dict.fromkeys(short_items(items, words), 1.0)
                 for text, item, start, end in candidates(items, hashes, first):
                     shift = words.first[text] - first[text]
                     own = shingles(words, start + shift, end + shift + SHINGLE - 1)
