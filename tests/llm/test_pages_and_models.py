@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.llm import language
 from touchline.llm.language import fit_characters, identify_languages
 from touchline.llm.pseudonyms import permuted, permuted_pair, pseudonymize
+from touchline.llm.queries import pseudonym_key
 from touchline.llm.quality import fit_quality, quality_score
 from touchline.llm.url_filter import canonical, judge_urls
 from touchline.llm.vector_search import quantized, top_k
@@ -50,6 +52,30 @@ def test_private_values_get_pseudonyms_of_their_format(spark):
     assert got != {r["doc_id"]: r["text"] for r in pseudonymize(docs, "other").collect()}
 
 
+def test_spellings_of_one_value_stay_linked(spark):
+    # Made-up numbers and addresses.
+    same = [["+49 30 1234567", "+49301234567", "+49-30-123-4567", "+49 (0)30 1234567"], ["+1 212 555 0199", "+12125550199", "(212) 555-0199", "212.555.0199"],
+            ["+353 20 912 3456", "+353209123456"], ["Ann.Lee@Mail.example.com", "ann.lee@mail.example.com", "ANN.LEE@MAIL.EXAMPLE.com"]]
+    rows = [(i, v) for i, group in enumerate(same) for v in group]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("before", F.col("text"))
+    shape = lambda t: "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in t)
+    got = defaultdict(set)
+    for r in pseudonymize(docs, "key").collect():
+        old, new = r["before"], r["text"]
+        assert new != old and shape(new) == shape(old)
+        got[r["doc_id"]].add(new.lower() if "@" in new else re.sub(r"^\+(49|353|1)|\(0\)|\D", "", new))
+    assert [len(got[i]) for i in range(len(same))] == [1] * len(same), got
+
+
+def test_a_session_without_a_key_draws_its_own(spark):
+    spark.conf.unset("spark.touchline.pseudonymKey")
+    key = pseudonym_key(spark)
+    assert len(key) == 64 and pseudonym_key(spark) == key
+    spark.conf.set("spark.touchline.pseudonymKey", "made up for the test")
+    assert pseudonym_key(spark) == "made up for the test"
+    spark.conf.unset("spark.touchline.pseudonymKey")
+
+
 def test_pseudonyms_are_permutations(spark):
     ids = spark.range(1000)
     assert ids.select(permuted(F.format_string("%03d", "id"), "key", "t")).distinct().count() == 1000

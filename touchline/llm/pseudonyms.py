@@ -8,12 +8,12 @@ nobody can compute the value back.  All of it is built-in column functions.
 
 What is replaced, once it passes its own check:
 
-* e-mail addresses (the top-level domain stays; equal domains stay equal),
+* e-mail addresses (the top-level domain stays; equal domains stay equal, whatever their case),
 * IPv4 addresses with numbers up to 255,
 * card numbers of 13 to 19 digits that pass the Luhn check,
 * IBANs whose check digits are right (country and length stay),
 * social security numbers of a range that is issued,
-* phone numbers with a country code or area code (the country code stays),
+* phone numbers with a country code or area code (the country code stays; a number stays linked however it is spaced),
 * calendar dates of the years 1000 to 9999, with or without leading zeros or a time after ``T`` (century and time stay),
 * quoted values assigned to a name such as ``token`` or ``password``.
 """
@@ -37,6 +37,8 @@ SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d)")
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|-\d)"
+#: What stays of a phone number: the country code, of one, two or three digits as they are assigned, and a zero that is dialled inside the country only.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2}(?=\D))(?:[ .-]?\(0\))?"
 #: Every match holds one of these; texts without them, which are most, need no closer look.
 SIGNS = r"[0-9@]|[=:]\s{0,4}[\"']"
 ANY = "|".join([EMAIL, SECRET, ADDRESS, IBAN, DATE, SOCIAL, PHONE, CARD])
@@ -104,6 +106,12 @@ def _reshaped(text: Column, key: str, kind: str) -> Column:
     return _refilled(text, permuted(_plain(text), key, kind))
 
 
+def _reshaped_any_case(text: Column, key: str, kind: str) -> Column:
+    """Texts that differ in case only get pseudonyms that differ in case only."""
+    recased = lambda c, old: F.when(old.between("A", "Z"), F.upper(c)).otherwise(c)
+    return F.array_join(F.zip_with(F.split(_reshaped(F.lower(text), key, kind), ""), F.split(text, ""), recased), "")
+
+
 def _luhn(digits: Column) -> Column:
     """The sum that a valid number has at a multiple of ten."""
     value = lambda c, i: F.when(i % 2 == 0, c.cast("int")).otherwise(c.cast("int") * 2 - F.when(c > "4", 9).otherwise(0))
@@ -120,7 +128,7 @@ def _email(m: Column, key: str) -> Column:
     top = F.concat(F.lit("."), F.substring_index(m, ".", -1))
     domain = F.substring_index(m, "@", -1)
     names = F.substring(domain, F.lit(1), F.length(domain) - F.length(top))
-    return F.concat(_reshaped(F.substring_index(m, "@", 1), key, "name"), F.lit("@"), _reshaped(names, key, "domain"), top)
+    return F.concat(_reshaped_any_case(F.substring_index(m, "@", 1), key, "name"), F.lit("@"), _reshaped_any_case(names, key, "domain"), top)
 
 
 def _secret(m: Column, key: str) -> Column:
@@ -175,7 +183,7 @@ def _social(m: Column, key: str) -> Column:
 
 
 def _phone(m: Column, key: str) -> Column:
-    country = F.regexp_extract(m, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
+    country = F.regexp_extract(m, COUNTRY, 0)
     rest = F.substring(m, F.length(country) + 1, F.length(m))
     return F.when(F.length(_plain(m)).between(8, 15), F.concat(country, _reshaped(rest, key, "phone")))
 

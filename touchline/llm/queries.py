@@ -6,6 +6,7 @@ Every query takes the session and the folder of the tables.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +35,16 @@ def tokenizer_file(name: str) -> bytes:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of all pseudonyms, from the session's settings; the default is for trials only."""
-    return spark.conf.get("spark.touchline.pseudonymKey", "trial key")
+    """The secret of all pseudonyms, from the session's settings.
+
+    A session without one draws its own, so that nobody can compute pseudonyms back.  They then link values
+    within this session's results, but not with those of others.
+    """
+    key = spark.conf.get("spark.touchline.pseudonymKey", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.touchline.pseudonymKey", key)
+    return key
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
