@@ -3,15 +3,18 @@
 import datetime as dt
 import json
 from collections import Counter, defaultdict
+from urllib.parse import parse_qs
 
 import duckdb
 import pytest
 
+from touchline.operators.quality import key_integrity_report
 from touchline.operators.ranking import numbered
 from touchline.operators.requests import fetch_plan
 from touchline.operators.strength import team_attack_defence
 from touchline.plans import jobs
-from touchline.plans.loads import ChecksFailed
+from touchline.plans.loads import ChecksFailed, StarLayout, nightly_run
+from touchline.sources.readers import read_table
 
 from tests.conftest import data_dir
 
@@ -84,10 +87,8 @@ def test_daily_batches_as_of_their_deadline(spark, settled_dir):
         jobs.daily_batch_audit(spark, folder, strict=True)
 
 
-def test_field_profile(spark):
-    folder = data_dir("sf0.001")
-    kind = lambda v: {type(None): "null", str: "string", bool: "boolean", list: "array", dict: "object"}.get(type(v), "number")
-    seen = defaultdict(list)
+def feed_records(folder):
+    """Every usable archived response with each of its records."""
     for page in duckdb.sql(f"SELECT * FROM '{folder}/feed_pages.parquet' WHERE status_code = 200").to_arrow_table().to_pylist():
         try:
             body = json.loads(page["body"] or "")
@@ -95,12 +96,82 @@ def test_field_profile(spark):
             continue
         if isinstance(body, dict) and isinstance(body.get("data"), (list, dict)) and body.get("success") is not False:
             for record in body["data"] if isinstance(body["data"], list) else [body["data"]]:
-                for field, value in (record.items() if isinstance(record, dict) else ()):
-                    seen[page["endpoint"], field, kind(value)].append(page["fetched_at"].replace(tzinfo=None))
+                yield page, record
+
+
+def test_field_profile(spark):
+    folder = data_dir("sf0.001")
+    kind = lambda v: {type(None): "null", str: "string", bool: "boolean", list: "array", dict: "object"}.get(type(v), "number")
+    seen = defaultdict(list)
+    for page, record in feed_records(folder):
+        for field, value in (record.items() if isinstance(record, dict) else ()):
+            seen[page["endpoint"], field, kind(value)].append(page["fetched_at"].replace(tzinfo=None))
     got = {tuple(r[:3]): tuple(r[3:]) for r in jobs.feed_field_profile(spark, folder).collect()}
     assert got == {k: (len(at), min(at), max(at)) for k, at in seen.items()}
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_announced_matches(spark, scale):
+    folder = data_dir(scale)
+    landed = {r[0] for r in duckdb.sql(f"SELECT id FROM '{folder}/match_docs.parquet'").fetchall()}
+    want = {(dt.date.fromisoformat(parse_qs(page["request"])["date"][0]), record["id"], record["id"] in landed)
+            for page, record in feed_records(folder) if page["endpoint"] == "todays-matches" and record.get("id") is not None}
+    got = [tuple(r) for r in jobs.day_match_ids(spark, folder).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_high_scoring_league_matches(spark, scale):
+    folder, want = data_dir(scale), Counter()
+    label = lambda form, *parts: None if None in parts else form.format(*parts)
+    for page, m in feed_records(folder):
+        if page["endpoint"] == "league-matches" and (m.get("totalGoalCount") or 0) >= 3:
+            home, away, hg, ag = (m.get(c) for c in ("home_name", "away_name", "homeGoalCount", "awayGoalCount"))
+            want[page["fetch_id"], m.get("id"), label("{} vs {}", home, away), label("{} {}-{} {}", home, hg, ag, away), hg, ag, m["totalGoalCount"]] += 1
+    assert Counter(tuple(r) for r in jobs.league_matches_high_scoring(spark, folder).collect()) == want and want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_changed_deliveries(spark, settled_dir, scale):
+    folder, by_id, want = settled_dir(scale), defaultdict(list), {}
+    for d in duckdb.sql(f"SELECT * FROM '{folder}/match_docs.parquet'").to_arrow_table().to_pylist():
+        by_id[d["id"]].append(d)
+    total = lambda d: -1 if d["totalGoalCount"] is None else d["totalGoalCount"]
+    for i, docs in by_id.items():
+        versions = {repr({k: v for k, v in d.items() if k != "landed_at"}) for d in docs}
+        if len(versions) > 1:
+            first, last = min(docs, key=lambda d: (d["landed_at"], -total(d))), max(docs, key=lambda d: (d["landed_at"], total(d)))
+            at = [d["landed_at"].replace(tzinfo=None) for d in (first, last)]
+            want[i] = (len(docs), len(versions), *at, first["status"], last["status"], first["totalGoalCount"] != last["totalGoalCount"])
+    assert {r[0]: tuple(r[1:]) for r in jobs.delivery_changes(spark, folder).collect()} == want and want
+
+
+def test_broken_keys_are_counted(spark):
+    made = lambda rows, schema: spark.createDataFrame(rows, schema)
+    matches = made([(1, 10, 11, 100), (1, 10, 12, 100), (2, 99, None, 300), (None, 98, 97, None)], "match_id long, homeid long, awayid long, date_unix long")
+    goals = made([(1001, 1, 5, -1), (1001, 1, 6, 7), (3001, 3, None, None)], "goal_id long, match_id long, player_id long, assist_player_id long")
+    time = made([(100,), (100,), (100,)], "date_unix long")
+    teams, players = made([(10,), (11,), (12,)], "team_id long"), made([(5, 10), (5, 77), (None, None)], "player_id long, club_team_id long")
+    got = [tuple(r) for r in key_integrity_report(matches, goals, time, teams, players).collect()]
+    assert dict(got) == {
+        "dup_match_id": 1, "dup_goal_id": 1, "dup_date_unix": 2, "dup_team_id": 0, "dup_player_id": 1, "orphan_goal_match": 1, "orphan_goal_scorer": 1,
+        "orphan_goal_assist": 1, "orphan_match_home": 2, "orphan_match_away": 1, "orphan_match_time": 1, "orphan_player_club": 1} and len(got) == 12
+
+
+def test_nightly_run_fails_after_writing_its_report(spark, tmp_path):
+    docs = [read_table(spark, data_dir("sf0.001"), name).limit(20) for name in ("match_docs", "team_docs", "player_docs")]
+    checks = [("SELECT count(*) FROM matches", "nightly", 1, True), ("SELECT count(*) FROM teams", "nightly", 10**9, False), ("SELECT count(*) FROM nothing", "nightly", 0, False),
+              ("SELECT max(player_id) FROM players WHERE false", None, 0, False), ("SELECT 5", None, None, False), ("SELECT 5", None, 5, True)]
+    run = lambda rows, name: nightly_run(spark, *docs, spark.createDataFrame([r[:3] for r in rows], "check_sql string, db string, expected_result long"),
+                                         StarLayout(str(tmp_path / "star")), str(tmp_path / name))
+    with pytest.raises(ChecksFailed, match="failed"):
+        run(checks, "failed")
+    passed = lambda report: Counter((r["check_sql"], r["db"], r["minimum"], r["passed"]) for r in report.collect())
+    assert passed(spark.read.parquet(str(tmp_path / "failed"))) == Counter(checks)
+    fine = [c for c in checks if c[3]]
+    assert passed(run(fine, "fine")) == Counter(fine)
+
+
 def test_field_types(spark):
     # Made up for the test: every JSON type, a missing member and names that differ in case and spaces.
     records = [{"a": 1, "A": 1.5, " a": "12", "n": None}, {"a": True, "o": {"x": 1}, "l": [1]}, 5, {"a": 1e300}]

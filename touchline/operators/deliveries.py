@@ -41,6 +41,11 @@ def _tie_break(match_docs: DataFrame):
     return [F.col(c).desc_nulls_last() for c in TIE_BREAK if c in there] + listed
 
 
+def latest_first(match_docs: DataFrame) -> list:
+    """The order of a match's deliveries that puts the current one first."""
+    return [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break(match_docs)]
+
+
 def current_deliveries(match_docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per match id: the latest delivery, ties to the most goals.
 
@@ -50,11 +55,7 @@ def current_deliveries(match_docs: DataFrame, columns: list[str] | None = None)
     """
     if columns is not None:
         match_docs = match_docs.select(*dict.fromkeys(["id", "landed_at", "totalGoalCount", *columns]))
-    return top_per_key(
-        match_docs,
-        "id",
-        [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last(), *_tie_break(match_docs)],
-    )
+    return top_per_key(match_docs, "id", latest_first(match_docs))
 
 
 def first_deliveries(match_docs: DataFrame) -> DataFrame:

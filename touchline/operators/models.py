@@ -14,24 +14,25 @@ from touchline.operators.results import completed, team_match_rows
 
 # -- attendance ------------------------------------------------------------------
 
-#: Training matches a stadium (or home team) needs before its own mean is used.
-MIN_SUPPORT = 3
+#: A mean of few matches leans on the wider one as if that were so many more matches.
+LEANING = 2.0
 
 
-def _mean_by(train: DataFrame, key: str, name: str) -> DataFrame:
-    return train.groupBy(key).agg(
-        F.avg("attendance").alias(name), F.count(F.lit(1)).alias(f"{name}_n")
-    ).where(F.col(f"{name}_n") >= MIN_SUPPORT)
+def _leaning(targets: DataFrame, train: DataFrame, key: str) -> DataFrame:
+    """``targets`` with ``estimate`` moved towards the training mean of their ``key``, the further the more matches it has."""
+    own = train.groupBy(key).agg(F.sum("attendance").alias("__sum"), F.count(F.lit(1)).alias("__n"))
+    moved = (F.coalesce("__sum", F.lit(0)) + LEANING * F.col("estimate")) / (F.coalesce("__n", F.lit(0)) + LEANING)
+    return targets.join(own, key, "left").withColumn("estimate", moved).drop("__sum", "__n")
 
 
 def attendance_imputation(matches: DataFrame, holdout_mod: int = 10) -> DataFrame:
     """Estimate unknown crowds (NULL or negative attendance).
 
     Known crowds with ``match_id % holdout_mod == 0`` are held out and
-    predicted too, to measure the error.  The estimate is the training mean
-    of the stadium, else of the home team, else of the competition, else the
-    training median: crowds are mostly a property of the ground.  Every step
-    is a grouped mean joined back on its key.
+    predicted too, to measure the error.  The estimate starts at the training
+    median and moves towards the means of the competition, the home team and
+    at last the stadium: crowds are mostly a property of the ground.  Every
+    step is a grouped mean joined back on its key.
     """
     known = F.col("attendance").isNotNull() & (F.col("attendance") >= 0)
     held = known & (F.col("match_id") % holdout_mod == 0)
@@ -40,18 +41,10 @@ def attendance_imputation(matches: DataFrame, holdout_mod: int = 10) -> DataFram
     targets = labelled.where(~F.col("known") | F.col("held_out"))
     # One number: the training median, the estimate of last resort.
     median = train.agg(F.percentile_approx("attendance", 0.5, 10000).cast("double")).first()[0]
-    stadium = _mean_by(train, "stadium_name", "stadium_mean")
-    home = _mean_by(train, "homeid", "home_mean")
-    competition = _mean_by(train, "competition_id", "competition_mean")
-    scored = (
-        targets.join(stadium, "stadium_name", "left")
-        .join(home, "homeid", "left")
-        .join(competition, "competition_id", "left")
-    )
-    estimate = F.coalesce("stadium_mean", "home_mean", "competition_mean", F.lit(float(median or 0.0)))
-    return scored.select(
-        "match_id", "held_out", F.greatest(estimate, F.lit(0.0)).alias("predicted_attendance")
-    )
+    scored = targets.withColumn("estimate", F.lit(float(median or 0.0)))
+    for key in ("competition_id", "homeid", "stadium_name"):
+        scored = _leaning(scored, train, key)
+    return scored.select("match_id", "held_out", F.greatest("estimate", F.lit(0.0)).alias("predicted_attendance"))
 
 
 # -- outcome forecast ---------------------------------------------------------------

@@ -188,10 +188,17 @@ def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate keys and dangling references across the star tables."""
+    """Duplicate keys and dangling references across the star tables.
+
+    Each table is built once, and its keys are kept for all checks.
+    """
     landed = Landed(spark, data_dir)
+    docs = landed.reading("competition_id", "homeID", "awayID", "date_unix", *GOAL_LISTS).checkpoint()
+    keys = lambda table, *columns: table.select(*columns).checkpoint()
     return quality_ops.key_integrity_report(
-        landed.matches, landed.goals, landed.time, landed.teams, landed.players
+        keys(star.matches_dim(docs), "match_id", "homeid", "awayid", "date_unix"),
+        keys(star.goals_fact(docs), "goal_id", "match_id", "player_id", "assist_player_id"),
+        keys(star.time_dim(docs), "date_unix"), keys(landed.teams, "team_id"), keys(landed.players, "player_id", "club_team_id"),
     )
 
 
@@ -231,7 +238,7 @@ def day_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     summaries = landed.unwrapped.where(F.col("endpoint") == "todays-matches")
     announced = summaries.select(
-        F.to_date(feeds.request_param(F.col("request"), "date"), "yyyy-MM-dd").alias("day"),
+        F.to_date(F.try_to_timestamp(feeds.request_param(F.col("request"), "date"), F.lit("yyyy-MM-dd"))).alias("day"),
         F.get_json_object("record", "$.id").try_cast("bigint").alias("match_id"),
     ).where(F.col("match_id").isNotNull()).distinct()
     landed_ids = landed.table("match_docs").select(F.col("id").alias("match_id")).distinct()

@@ -1,43 +1,32 @@
 """League standings kept current from the delivery stream.
 
-State holds each match's latest delivery (by ``landed_at``, ties to the most
-goals and then the content tie-break).  Every micro-batch upserts its
-deliveries into that state by match id, replacing an earlier result instead
-of adding to it, so corrections change the table.  The upsert rewrites only
-the hash buckets of the state that the batch touches.
+Every micro-batch adds its latest delivery of each match (by ``landed_at``,
+ties to the most goals and then the content tie-break) to the stored state.
+Standings count the latest of these, so a correction takes the place of the
+earlier result instead of adding to it, in whatever batches both came.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.operators.deliveries import TIE_BREAK, current_deliveries
+from touchline.operators.deliveries import latest_first
 from touchline.operators.results import league_standings
 from touchline.operators.star import matches_dim
 from touchline.schemas import MATCH_DOC
-from touchline.sources.sinks import read_stored, upsert_latest
+from touchline.sources.sinks import add_versions, best_versions
 from touchline.streaming.source import match_stream, run_available
 
-def _latest_first():
-    """Delivery order, latest first, as :func:`current_deliveries` uses it."""
-    return (
-        [F.col("landed_at").desc_nulls_last(), F.col("totalGoalCount").desc_nulls_last()]
-        + [F.col(c).desc_nulls_last() for c in TIE_BREAK]
-        + [F.size(F.coalesce(F.col(c), F.array())).desc() for c in ("team_a_goal_details", "team_b_goal_details")]
-    )
-
 
 class UpsertLatest:
     """``foreachBatch`` writer keeping the latest delivery of every match."""
 
-    def __init__(self, state_path: str, buckets: int = 64):
+    def __init__(self, state_path: str):
         self.state_path = state_path
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        latest = current_deliveries(batch).select(*[f.name for f in MATCH_DOC.fields])
-        upsert_latest(latest, self.state_path, "id", _latest_first(), self.buckets)
+        docs = batch.select(*[f.name for f in MATCH_DOC.fields])
+        add_versions(docs, self.state_path, "id", latest_first(docs))
 
 
 def stream_standings(
@@ -51,5 +40,6 @@ def stream_standings(
     """Apply everything available under ``source``; return the standings."""
     stream = match_stream(spark, source, fmt, max_files_per_trigger)
     run_available(stream, UpsertLatest(state_path), checkpoint)
-    state = read_stored(spark, state_path)
-    return league_standings(matches_dim(state.drop("bucket")))
+    none = spark.createDataFrame([], MATCH_DOC)
+    latest = best_versions(spark, state_path, "id", latest_first(none))
+    return league_standings(matches_dim(none if latest is None else latest))
