@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import language
+from touchline.llm import language, vector_search
 from touchline.llm.language import fit_characters, identify_languages
 from touchline.llm.pseudonyms import permuted, permuted_pair, pseudonymize
 from touchline.llm.queries import pseudonym_key
@@ -114,6 +114,22 @@ def test_nearest_vectors_equal_all_scores(spark, scale):
     assert got == {q: sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:20] for q in whole if q % 500 == 0}
 
 
+def test_nearest_vectors_over_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 40)
+    rng = random.Random(4)
+    whole = {i: [rng.randint(-9, 9) for _ in range(rng.choice([0, 5, 33, 40]))] for i in range(1500)}
+    vectors = spark.createDataFrame(list(whole.items()), "vec_id long, vector array<long>").withColumn("lane", F.lit("x"))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        got = {}
+        for r in top_k(vectors.where("vec_id % 10 = 0"), vectors, 7).orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert got == {q: sorted((-sum(a * b for a, b in zip(whole[q], v, strict=False)), i) for i, v in whole.items() if i != q)[:7] for q in whole if q % 10 == 0}
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vec_id long, v array<double>")
     assert sorted(tuple(r) for r in top_k(quantized(few, "vec_id", "v"), quantized(few, "vec_id", "v")).collect()) == [(1, 1, 2, 8192), (2, 1, 1, 8192)]
