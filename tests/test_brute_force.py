@@ -3,6 +3,7 @@
 import collections
 import json
 import math
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -85,6 +86,17 @@ def test_ratings_of_landed_matches(spark, settled_dir):
     assert {(r.team_id, r.match_id): (r.date_unix, r.match_number, round(r.rating, 5)) for r in got} == {k: (*v[:2], round(v[2], 5)) for k, v in want.items()}
 
 
+def test_ratings_write_little_for_each_match(spark):
+    # Made up: a hundred teams play 5,000 matches.
+    matches = spark.range(5000).selectExpr(
+        "id AS match_id", "id % 100 AS homeid", "(id + 1 + id DIV 100) % 100 AS awayid", "id * 7 % 5 AS homegoalcount", "id * 3 % 4 AS awaygoalcount", "id DIV 50 AS date_unix", "'complete' AS status")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    assert ratings.rating_history(matches).count() == 2 * matches.where("homeid <> awayid").count()
+    assert size() - before < 250 * 5000
+
+
 def test_components_match_union_find(spark):
     scale = "odd"
     got = {r.team_id: r.component_id for r in jobs.team_components(spark, data_dir(scale)).collect()}
