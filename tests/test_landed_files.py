@@ -32,6 +32,16 @@ def test_every_record_is_read_or_reported(spark, tmp_path):
                    ("broken-lines.json", '{"id":"no number"}'), ("text.json", files["text"]), ("torn.json", files["torn"])]
 
 
+def test_text_is_not_moved_to_find_its_layout(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"id": 1}\n{"id": 2}')
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the files were large
+    try:
+        plan = scan_records(spark, str(tmp_path), TEAM_DOC)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_files_become_named_goals(spark, tmp_path):
     goal = lambda player, assist: {"player_id": player, "assist_player_id": assist, "time": "5", "extra": None, "type": None}
     match = {"id": 1, "homeID": 10, "awayID": 11, "landed_at": "2020-01-02T03:04:05.000006Z", "totalGoalCount": 3, "date_unix": 7, "status": "complete",
