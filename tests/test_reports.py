@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from collections import Counter, defaultdict
+from pathlib import Path
 from urllib.parse import parse_qs
 
 import duckdb
@@ -206,6 +207,16 @@ def test_attack_and_defence_solve_their_equations(spark, settled_dir):
         assert (r["attack"], r["defence"]) == (pytest.approx(attack[team], rel=1e-3), pytest.approx(defence[team], rel=1e-3))
 
 
+def test_strengths_write_teams_and_not_their_pairings(spark):
+    # Made up: 200 teams, each of which plays every other one at home.
+    matches = spark.range(200 * 200).selectExpr("id AS match_id", "id DIV 200 AS homeid", "id % 200 AS awayid", "id * 7 % 5 AS homegoalcount", "id * 3 % 4 AS awaygoalcount", "'complete' AS status")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    assert team_attack_defence(matches).count() == 200
+    assert size() - before < 20 * 200 * 200
+
+
 def test_requests_are_planned_in_full_hours(spark):
     ids = lambda *values: spark.createDataFrame([(v,) for v in values], "id long")
     got = sorted(tuple(r) for r in fetch_plan(ids(5, 3, 3, None), ids(3, 9), ids(2**40, 1), quota=2).collect())
